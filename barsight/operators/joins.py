@@ -57,3 +57,16 @@ def global_row_number(
         .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into at least as many partitions as cores.
+
+    Grouped pandas stages are compute-heavy on little data; adaptive execution
+    would otherwise coalesce their small shuffle into a handful of tasks.  An
+    explicit partition count is kept as is, and the following ``groupBy`` on the
+    same keys reuses this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
