@@ -16,17 +16,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIODS = (2, 5, 60, 250)
-BY_TICKER = Window.partitionBy("ticker").orderBy("ts")
+
+
+def by_ticker():
+    """The shared window: each ticker's rows in ts order."""
+    return Window.partitionBy("ticker").orderBy("ts")
 
 
 def _trailing(p: int):
     """The current row and the ``p - 1`` rows before it."""
-    return BY_TICKER.rowsBetween(1 - p, 0)
+    return by_ticker().rowsBetween(1 - p, 0)
 
 
 def _previous(p: int):
     """The ``p`` rows before the current one."""
-    return BY_TICKER.rowsBetween(-p, -1)
+    return by_ticker().rowsBetween(-p, -1)
 
 
 def direction_labels(inputs: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def direction_labels(inputs: DataFrame) -> DataFrame:
 
     The last row has a NULL ``next_close`` and target 0, as do equal closes.
     """
-    next_close = F.lead("close").over(BY_TICKER)
+    next_close = F.lead("close").over(by_ticker())
     return inputs.select(
         "ticker", "ts", "open", "high", "low", "close", "volume",
         next_close.alias("next_close"),

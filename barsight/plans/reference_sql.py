@@ -23,7 +23,11 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The SQL text of query ``name`` with its fragments expanded."""
-    text = _read(name)
+    return expand(_read(name))
+
+
+def expand(text: str) -> str:
+    """Replace every ``{fragment}`` in ``text`` with that shared definition."""
     for _ in range(5):
         expanded = _PLACEHOLDER.sub(lambda m: _read(f"_{m.group(1)}").strip(), text)
         if expanded == text:

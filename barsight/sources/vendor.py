@@ -44,6 +44,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_fetch_order() -> list[Column]:
+    """Order that puts a key's latest fetch first; value columns only break exact ties."""
+    return [
+        F.col("fetched_at").desc(),
+        F.col("run_id").desc(),
+        *[F.col(c).desc_nulls_last() for c in [*PRICE_COLUMNS, "volume"]],
+    ]
+
+
 def history_ingest(raw: DataFrame) -> DataFrame:
     """Canonical bars from vendor rows: one row per (ticker, ts) from the latest fetch.
 
@@ -51,15 +60,7 @@ def history_ingest(raw: DataFrame) -> DataFrame:
     dropped; no other validation happens here.
     """
     valid = parsed_bars(raw).where(F.col("ts").isNotNull())
-    latest = latest_per_key(
-        valid,
-        ["ticker", "ts"],
-        [
-            F.col("fetched_at").desc(),
-            F.col("run_id").desc(),
-            *[F.col(c).desc_nulls_last() for c in [*PRICE_COLUMNS, "volume"]],
-        ],
-    )
+    latest = latest_per_key(valid, ["ticker", "ts"], latest_fetch_order())
     return latest.select(*HISTORY_COLUMNS)
 
 
