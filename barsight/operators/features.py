@@ -23,16 +23,6 @@ def by_ticker():
     return Window.partitionBy("ticker").orderBy("ts")
 
 
-def _trailing(p: int):
-    """The current row and the ``p - 1`` rows before it."""
-    return by_ticker().rowsBetween(1 - p, 0)
-
-
-def _previous(p: int):
-    """The ``p`` rows before the current one."""
-    return by_ticker().rowsBetween(-p, -1)
-
-
 def direction_labels(inputs: DataFrame) -> DataFrame:
     """Adds ``next_close`` (the ticker's next row) and ``target`` (1 if it is higher).
 
@@ -47,15 +37,55 @@ def direction_labels(inputs: DataFrame) -> DataFrame:
     )
 
 
+def with_running_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Adds ``_sum_c`` and ``_cnt_c``: running sum and count of non-null ``c`` per ticker.
+
+    Rolling statistics are then differences of running totals ``p`` rows apart
+    (:func:`rolling_mean`, :func:`trailing_sum`), which costs O(1) per row,
+    where a bounded ``p``-row frame would re-aggregate all ``p`` rows each time.
+    """
+    upto = by_ticker().rowsBetween(Window.unboundedPreceding, 0)
+    cols = []
+    for c in columns:
+        cols += [F.sum(c).over(upto).alias(f"_sum_{c}"), F.count(c).over(upto).alias(f"_cnt_{c}")]
+    return df.select("*", *cols)
+
+
+def _back(c: str, k: int) -> Column:
+    """Value of running total ``c`` ``k`` rows back; 0 before the ticker's first row."""
+    if k == 0:
+        return F.col(c)
+    return F.coalesce(F.lag(c, k).over(by_ticker()), F.lit(0))
+
+
 def rolling_mean(c: str, p: int) -> Column:
-    """Mean of ``c`` over the last ``p`` rows; NULL unless all ``p`` values are present."""
-    frame = _trailing(p)
-    return F.when(F.count(c).over(frame) == p, F.avg(c).over(frame))
+    """Mean of ``c`` over the current row and the ``p - 1`` before it.
+
+    NULL unless all ``p`` values are present.  Needs :func:`with_running_totals`.
+    """
+    count_p = _back(f"_cnt_{c}", 0) - _back(f"_cnt_{c}", p)
+    total_p = _back(f"_sum_{c}", 0) - _back(f"_sum_{c}", p)
+    return F.when(count_p == p, total_p / F.lit(p))
+
+
+def trailing_sum(c: str, p: int) -> Column:
+    """Sum of ``c`` over the ``p`` rows before the current one; NULL until they exist.
+
+    Needs :func:`with_running_totals`.
+    """
+    count_p = _back(f"_cnt_{c}", 1) - _back(f"_cnt_{c}", p + 1)
+    total_p = _back(f"_sum_{c}", 1) - _back(f"_sum_{c}", p + 1)
+    return F.when(count_p == p, total_p)
+
+
+def _drop_running(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_sum_") or c.startswith("_cnt_")])
 
 
 def rolling_means(inputs: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """One row per input row and period: ``ticker, ts, period, mean_close, mean_volume``."""
-    wide = inputs.select(
+    running = with_running_totals(inputs.select("ticker", "ts", "close", "volume"), ["close", "volume"])
+    wide = running.select(
         "ticker",
         "ts",
         F.array(
@@ -72,12 +102,6 @@ def rolling_means(inputs: DataFrame, periods: Sequence[int] = PERIODS) -> DataFr
     return wide.select("ticker", "ts", F.inline("_periods"))
 
 
-def trailing_sum(c: str, p: int) -> Column:
-    """Sum of ``c`` over the ``p`` rows before the current one; NULL until they exist."""
-    frame = _previous(p)
-    return F.when(F.count(c).over(frame) == p, F.sum(c).over(frame))
-
-
 def rolling_feature_columns(periods: Sequence[int] = PERIODS) -> list[str]:
     names = []
     for p in periods:
@@ -91,6 +115,7 @@ def rolling_features(labelled: DataFrame, periods: Sequence[int] = PERIODS) -> D
     Ratios are NULL when the rolling mean is NULL or 0; ``trend_p`` counts rises
     over the previous ``p`` rows.  No row is dropped.
     """
+    running = with_running_totals(labelled, ["close", "volume", "target"])
     cols = []
     for p in periods:
         cols += [
@@ -98,7 +123,7 @@ def rolling_features(labelled: DataFrame, periods: Sequence[int] = PERIODS) -> D
             F.try_divide(F.col("volume"), rolling_mean("volume", p)).alias(f"volume_ratio_{p}"),
             trailing_sum("target", p).cast("bigint").alias(f"trend_{p}"),
         ]
-    return labelled.select("*", *cols)
+    return _drop_running(running.select("*", *cols))
 
 
 COMPLETE_COLUMNS = ("next_close", "open", "high", "low", "close", "volume")

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsight.session import checkpoint_dir
-
 # Row limits for sides that may be broadcast.  A ticker-sized table is bounded
 # by the symbols in the listing; a benchmark series by its trading days.
 MAX_BROADCAST_TICKERS = 1_000_000
@@ -18,16 +17,16 @@ MAX_BROADCAST_DAYS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Materialise a small derived side and broadcast it only if it is small.
 
-    The frame is checkpointed to the shared checkpoint folder (which also cuts
-    its lineage, so a lost executor does not recompute the upstream scan), its
-    rows are counted, and it is hinted for broadcast only when the count is at
-    most ``max_rows``.  A larger side is returned as is and joins by shuffle.
+    The frame is persisted (memory, spilling to disk) and counted in one job;
+    it is hinted for broadcast only when it has at most ``max_rows`` rows, so
+    the later join reuses the stored rows instead of recomputing them.  A
+    larger side is returned unhinted and joins by shuffle.  Persisted blocks
+    lost with an executor are recomputed from their lineage.
     """
-    checkpoint_dir(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
-    if frozen.count() <= max_rows:
-        return F.broadcast(frozen)
-    return frozen
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
 
 
 def global_row_number(
