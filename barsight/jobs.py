@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "industry_daily_returns": industry.run_industry_daily_returns,
     "price_stability": industry.run_price_stability,
     "approx_return_quantiles": industry.run_approx_return_quantiles,
+    "max_drawdown": industry.run_max_drawdown,
     "forest_forecast": models.run_forest_forecast,
     "forecasts_refresh": models.run_forecasts_refresh,
     "forecast_model_comparison": models.run_forecast_model_comparison,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsight.operators.alignment import daily_returns
@@ -87,6 +87,32 @@ def approx_return_quantiles(
     )
 
 
+def max_drawdown(inputs: DataFrame) -> DataFrame:
+    """Largest fall of each ticker's close below its running peak.
+
+    ``max_drawdown`` is the most negative ``close / running peak - 1`` (0 for a
+    series that never falls), ``trough_ts`` the earliest bar where it occurs,
+    with that bar's close and the peak it is measured from.  The running peak
+    is a cumulative frame, evaluated incrementally in one pass per ticker.
+    """
+    upto = Window.partitionBy("ticker").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    running = inputs.select(
+        "ticker", "ts", "close", F.max("close").over(upto).alias("peak_close")
+    ).withColumn("drawdown", F.try_divide(F.col("close"), F.col("peak_close")) - F.lit(1.0))
+    worst = F.min(
+        F.when(
+            F.col("drawdown").isNotNull(), F.struct("drawdown", "ts", "close", "peak_close")
+        )
+    ).alias("_worst")
+    return running.groupBy("ticker").agg(worst).select(
+        "ticker",
+        F.col("_worst.drawdown").alias("max_drawdown"),
+        F.col("_worst.peak_close").alias("peak_close"),
+        F.col("_worst.ts").alias("trough_ts"),
+        F.col("_worst.close").alias("trough_close"),
+    )
+
+
 # Jobs over an input folder ---------------------------------------------------------
 
 
@@ -118,3 +144,8 @@ def run_price_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate return percentiles per ticker."""
     return approx_return_quantiles(_inputs(spark, data_dir))
+
+
+def run_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of each eligible ticker's close."""
+    return max_drawdown(_inputs(spark, data_dir))

@@ -315,3 +315,33 @@ def test_listing_coverage(spark):
     )
     got = {r.symbol: (r.listed, r.stored) for r in history.listing_coverage(listed, stored).collect()}
     assert got == {"AAA": (True, True), "NEW": (True, False), "OLD": (False, True)}
+
+
+def test_max_drawdown(six_bars):
+    got = {r.ticker: r for r in industry.max_drawdown(six_bars).collect()}
+    aaa = got["AAA"]
+    assert aaa.max_drawdown == pytest.approx(-0.0625)
+    assert (aaa.peak_close, aaa.trough_close, aaa.trough_ts) == (16.0, 15.0, D(2023, 10, 2))
+
+
+def test_approx_return_quantiles_rank_error(spark, data_root):
+    import os
+
+    from barsight.operators.alignment import daily_returns
+    from barsight.sources import tables
+
+    bars = universe.model_input(tables.price_history(spark, os.path.join(data_root, "sf0.01")))
+    quantiles = {r.ticker: r for r in industry.approx_return_quantiles(bars).collect()}
+    returns = {}
+    for r in daily_returns(bars).where(F.col("ret").isNotNull()).collect():
+        returns.setdefault(r.ticker, []).append(r.ret)
+    assert set(quantiles) == set(returns)
+    for ticker, values in returns.items():
+        values = np.array(values)
+        row = quantiles[ticker]
+        assert row.n_returns == len(values)
+        assert row.q05 <= row.q50 <= row.q95
+        for target, q in ((0.05, row.q05), (0.50, row.q50), (0.95, row.q95)):
+            assert q in values
+            below, at_most = (values < q).mean(), (values <= q).mean()
+            assert below - 0.01 <= target <= at_most + 0.01
