@@ -59,7 +59,7 @@ def global_row_number(
 
 
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by ``keys`` into at least as many partitions as cores.
+    """Hash-partition by ``keys`` into at least three partitions per core.
 
     Grouped pandas stages are compute-heavy on little data; adaptive execution
     would otherwise coalesce their small shuffle into a handful of tasks.  An
@@ -67,5 +67,5 @@ def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
     same keys reuses this partitioning without another shuffle.
     """
     spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
     return df.repartition(n, *keys)
