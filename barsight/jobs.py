@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "return_correlation": correlation.run_return_correlation,
     "yearly_index_correlation": correlation.run_yearly_index_correlation,
     "index_beta": correlation.run_index_beta,
+    "rolling_beta": correlation.run_rolling_beta,
     "correlation_ranking": correlation.run_correlation_ranking,
     "correlation_significance": correlation.run_correlation_significance,
     "trend_fit": trend.run_trend_fit,
@@ -61,6 +62,7 @@ JOBS: dict[str, Job] = {
     "listing_coverage": ingest.run_listing_coverage,
     "daily_mean_close": ingest.run_daily_mean_close,
     "industry_correlation": industry.run_industry_correlation,
+    "sector_correlation": industry.run_sector_correlation,
     "industry_daily_returns": industry.run_industry_daily_returns,
     "price_stability": industry.run_price_stability,
     "approx_return_quantiles": industry.run_approx_return_quantiles,

@@ -38,7 +38,7 @@ def direction_labels(inputs: DataFrame) -> DataFrame:
 
 
 def with_running_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Adds ``_sum_c`` and ``_cnt_c``: running sum and count of non-null ``c`` per ticker.
+    """Adds ``_sum_c`` and ``_cnt_c``: running sum and count of present ``c`` per ticker.
 
     Rolling statistics are then differences of running totals ``p`` rows apart
     (:func:`rolling_mean`, :func:`trailing_sum`), which costs O(1) per row,
@@ -47,7 +47,10 @@ def with_running_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     upto = by_ticker().rowsBetween(Window.unboundedPreceding, 0)
     cols = []
     for c in columns:
-        cols += [F.sum(c).over(upto).alias(f"_sum_{c}"), F.count(c).over(upto).alias(f"_cnt_{c}")]
+        # A NaN counts as missing, so it voids only the windows that hold it
+        # instead of every later running difference.
+        value = F.when(~F.isnan(c), F.col(c))
+        cols += [F.sum(value).over(upto).alias(f"_sum_{c}"), F.count(value).over(upto).alias(f"_cnt_{c}")]
     return df.select("*", *cols)
 
 

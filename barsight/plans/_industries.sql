@@ -1,11 +1,4 @@
-latest_profile AS (
-    SELECT symbol, payload FROM (
-        SELECT *, row_number() OVER (PARTITION BY symbol
-                                     ORDER BY fetched_at DESC, run_id DESC, payload DESC NULLS LAST) AS rn
-        FROM company_profiles
-    )
-    WHERE rn = 1
-),
+{latest_profile},
 industries AS (
     SELECT l.symbol,
            CASE WHEN json_valid(p.payload) AND json_type(p.payload) = 'OBJECT'

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barsight.functions.columns import correlation_t_stat, pearson
 from barsight.operators.alignment import aligned_returns, benchmark_aligned
+from barsight.operators.features import rolling_mean, with_running_totals
 from barsight.operators.universe import BENCHMARK, model_input
 from barsight.schemas import COEFFICIENTS
 from barsight.sources import tables
@@ -21,6 +22,7 @@ from barsight.sources.storage import append_rows, table_path, warehouse_root
 
 RANKING_SIZE = 10
 CRITICAL_T = 1.96
+BETA_WINDOW = 250
 
 
 def close_correlation(inputs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
@@ -65,6 +67,33 @@ def index_beta(inputs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     )
 
 
+def rolling_beta(inputs: DataFrame, window: int = BETA_WINDOW, benchmark: str = BENCHMARK) -> DataFrame:
+    """``ticker, ts, beta``: beta to the benchmark over each ticker's last ``window`` return pairs.
+
+    One row per return pair (both returns present).  ``beta`` is NULL until
+    ``window`` pairs exist and when the benchmark's returns in the window do not
+    vary.  The window moments are differences of running totals (one sorted
+    pass per ticker, O(1) per row): beta is the windowed covariance over the
+    benchmark's windowed variance, whose ``n / (n - 1)`` factors cancel.
+    """
+    pairs = aligned_returns(benchmark_aligned(inputs, benchmark)).where(
+        F.col("ret").isNotNull() & F.col("bench_ret").isNotNull()
+    )
+    moments = pairs.select(
+        "ticker",
+        "ts",
+        "ret",
+        "bench_ret",
+        (F.col("ret") * F.col("bench_ret")).alias("cross"),
+        (F.col("bench_ret") * F.col("bench_ret")).alias("square"),
+    )
+    running = with_running_totals(moments, ["ret", "bench_ret", "cross", "square"])
+    mean_x, mean_y = rolling_mean("ret", window), rolling_mean("bench_ret", window)
+    cov = rolling_mean("cross", window) - mean_x * mean_y
+    var = rolling_mean("square", window) - mean_y * mean_y
+    return running.select("ticker", "ts", F.when(var > 0, cov / var).alias("beta"))
+
+
 def correlation_ranking(coefficients: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     """The ``k`` tickers with the highest correlation, ties by ticker, numbered by ``rank``.
 
@@ -125,6 +154,11 @@ def run_index_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_beta(_inputs(spark, data_dir))
 
 
+def run_rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta of each eligible ticker to the benchmark over trailing 250-pair windows."""
+    return rolling_beta(_inputs(spark, data_dir))
+
+
 def run_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tickers tracking the benchmark most closely."""
     return correlation_ranking(close_correlation(_inputs(spark, data_dir)))

@@ -10,31 +10,45 @@ from barsight.operators.joins import MAX_BROADCAST_TICKERS, broadcast_if_small,
 from barsight.operators.universe import model_input
 from barsight.plans.correlation import correlation_significance, return_correlation
 from barsight.sources import listing, tables
-from barsight.sources.listing import NO_INDUSTRY
+from barsight.sources.listing import NOT_NAMED
 
 QUANTILES = (0.05, 0.50, 0.95)
 QUANTILE_ACCURACY = 10_000
 
 
-def known_industries(industries: DataFrame) -> DataFrame:
-    """``ticker, industry`` for symbols with a real industry (not NULL, not N/A)."""
-    return industries.where(
-        F.col("industry").isNotNull() & (F.col("industry") != F.lit(NO_INDUSTRY))
-    ).select(F.col("symbol").alias("ticker"), "industry")
+def known_groups(groups: DataFrame, column: str = "industry") -> DataFrame:
+    """``ticker, <column>`` for symbols with a real group (not NULL, not N/A)."""
+    return groups.where(
+        F.col(column).isNotNull() & (F.col(column) != F.lit(NOT_NAMED))
+    ).select(F.col("symbol").alias("ticker"), column)
 
 
-def industry_correlation(significance: DataFrame, industries: DataFrame) -> DataFrame:
-    """Per industry: member count, mean return correlation and significant members."""
+def group_correlation(significance: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """Per group: member count, mean return correlation and significant members.
+
+    ``groups`` maps ``symbol`` to ``column`` (an industry or a sector); it has
+    one row per listed symbol, so it is broadcast when its size allows.
+    """
     members = significance.where(F.col("correlation").isNotNull()).join(
-        broadcast_if_small(known_industries(industries), MAX_BROADCAST_TICKERS), "ticker"
+        broadcast_if_small(known_groups(groups, column), MAX_BROADCAST_TICKERS), "ticker"
     )
-    return members.groupBy("industry").agg(
+    return members.groupBy(column).agg(
         F.count(F.lit(1)).alias("n_tickers"),
         F.avg("correlation").alias("mean_correlation"),
         F.count_if(F.col("significant")).alias("n_significant"),
     )
 
 
+def industry_correlation(significance: DataFrame, industries: DataFrame) -> DataFrame:
+    """Per industry: member count, mean return correlation and significant members."""
+    return group_correlation(significance, industries, "industry")
+
+
+def sector_correlation(significance: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per sector: member count, mean return correlation and significant members."""
+    return group_correlation(significance, sectors, "sector")
+
+
 def industry_daily_returns(inputs: DataFrame, industries: DataFrame) -> DataFrame:
     """Equal-weighted daily return of each industry from its members' returns.
 
@@ -43,7 +57,7 @@ def industry_daily_returns(inputs: DataFrame, industries: DataFrame) -> DataFram
     """
     rets = daily_returns(inputs).where(F.col("ret").isNotNull())
     members = rets.join(
-        broadcast_if_small(known_industries(industries), MAX_BROADCAST_TICKERS), "ticker"
+        broadcast_if_small(known_groups(industries), MAX_BROADCAST_TICKERS), "ticker"
     )
     return members.groupBy("industry", "ts").agg(
         F.avg("ret").alias("mean_return"), F.count(F.lit(1)).alias("n_tickers")
@@ -116,9 +130,13 @@ def max_drawdown(inputs: DataFrame) -> DataFrame:
 # Jobs over an input folder ---------------------------------------------------------
 
 
-def _industries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _profile_field(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     listed = listing.listing_refresh(tables.symbol_directory(spark, data_dir))
-    return listing.industry_refresh(listed, tables.company_profiles(spark, data_dir))
+    return listing.profile_field(listed, tables.company_profiles(spark, data_dir), field)
+
+
+def _industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profile_field(spark, data_dir, "industry")
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +149,12 @@ def run_industry_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return industry_correlation(significance, _industries(spark, data_dir))
 
 
+def run_sector_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean benchmark correlation and significant members per sector."""
+    significance = correlation_significance(return_correlation(_inputs(spark, data_dir)))
+    return sector_correlation(significance, _profile_field(spark, data_dir, "sector"))
+
+
 def run_industry_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-weighted daily return per industry."""
     return industry_daily_returns(_inputs(spark, data_dir), _industries(spark, data_dir))

@@ -1,5 +1,5 @@
 """The symbol listing: raw directory lines to the numbered listing table, and
-the industry of each listed symbol from vendor profiles."""
+the industry and sector of each listed symbol from vendor profiles."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from barsight.schemas import LISTING, LISTING_PASS_THROUGH, SYMBOL_DIRECTORY
 from barsight.sources.vendor import latest_per_key
 
 TRAILER_PREFIX = "File Creation Time:"
-NO_INDUSTRY = "N/A"
+# Stored when a profile names no value for a field (industry, sector).
+NOT_NAMED = "N/A"
 
 
 def read_listing_file(spark: SparkSession, path: str) -> DataFrame:
@@ -46,10 +47,10 @@ def listing_refresh(directory: DataFrame) -> DataFrame:
     return numbered.select(F.col("record_id").cast("bigint"), *LISTING.fieldNames()[1:])
 
 
-def industry_refresh(listing: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``symbol, industry`` for every listed symbol from its latest profile.
+def profile_field(listing: DataFrame, profiles: DataFrame, field: str) -> DataFrame:
+    """``symbol, <field>`` for every listed symbol from its latest profile.
 
-    The industry text when the latest payload is a JSON object naming one,
+    The field's text when the latest payload is a JSON object naming one,
     ``N/A`` when the object has none (absent or JSON null), and NULL when the
     symbol has no profile or its latest payload is not a valid JSON object.
     """
@@ -59,8 +60,18 @@ def industry_refresh(listing: DataFrame, profiles: DataFrame) -> DataFrame:
         [F.col("fetched_at").desc(), F.col("run_id").desc(), F.col("payload").desc_nulls_last()],
     )
     is_object = F.json_object_keys("payload").isNotNull()
-    industry = F.when(
-        is_object, F.coalesce(F.get_json_object("payload", "$.industry"), F.lit(NO_INDUSTRY))
+    value = F.when(
+        is_object, F.coalesce(F.get_json_object("payload", f"$.{field}"), F.lit(NOT_NAMED))
     )
-    parsed = latest.select("symbol", industry.alias("industry"))
+    parsed = latest.select("symbol", value.alias(field))
     return listing.select("symbol").join(parsed, "symbol", "left")
+
+
+def industry_refresh(listing: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``symbol, industry`` for every listed symbol (see :func:`profile_field`)."""
+    return profile_field(listing, profiles, "industry")
+
+
+def sector_refresh(listing: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``symbol, sector`` for every listed symbol (see :func:`profile_field`)."""
+    return profile_field(listing, profiles, "sector")

@@ -345,3 +345,73 @@ def test_approx_return_quantiles_rank_error(spark, data_root):
             assert q in values
             below, at_most = (values < q).mean(), (values <= q).mean()
             assert below - 0.01 <= target <= at_most + 0.01
+
+
+def test_rolling_means_recover_after_nan(spark):
+    closes = [10.0, float("nan"), 12.0, 14.0, 16.0]
+    rows = [("AAA", D(2023, 1, 2 + i), c, c, c, c, 100) for i, c in enumerate(closes)]
+    got = _by_ts(features.rolling_means(spark.createDataFrame(rows, BARS), periods=(2,)))
+    assert [r["mean_close"] for r in got] == [None, None, None, 13.0, 15.0]
+
+
+def _brute_rolling_beta(closes, bench, window):
+    """Beta over the last ``window`` return pairs, from plain lists (None = no bar)."""
+    shared = [(c, b) for c, b in zip(closes, bench) if c is not None and b is not None]
+    pairs = []
+    for (c0, b0), (c1, b1) in zip(shared, shared[1:]):
+        if c0 != 0 and b0 != 0:
+            pairs.append((c1 / c0 - 1, b1 / b0 - 1))
+    betas = []
+    for i in range(len(pairs)):
+        if i + 1 < window:
+            betas.append(None)
+            continue
+        x, y = np.array(pairs[i + 1 - window : i + 1]).T
+        var = np.var(y, ddof=1)
+        betas.append(None if var == 0 else float(np.cov(x, y, ddof=1)[0, 1] / var))
+    return betas
+
+
+def test_rolling_beta_matches_brute_force(spark):
+    rng = np.random.default_rng(7)
+    days = [D(2023, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    bench = [float(v) for v in 100 * np.cumprod(1 + rng.normal(0, 0.01, 40))]
+    bench[20:26] = [bench[20]] * 6  # a flat stretch: no variance in the window
+    bench[5] = None  # a day the benchmark did not trade
+    aaa = [float(v) for v in 50 * np.cumprod(1 + rng.normal(0, 0.02, 40))]
+    aaa[12] = 0.0  # a zero close voids the return pair after it
+    aaa[30] = None
+    rows = [("QQQ", t, b, b, b, b, 1) for t, b in zip(days, bench) if b is not None]
+    rows += [("AAA", t, c, c, c, c, 1) for t, c in zip(days, aaa) if c is not None]
+    got = _by_ts(correlation.rolling_beta(spark.createDataFrame(rows, BARS), window=4))
+    expected = _brute_rolling_beta(aaa, bench, 4)
+    assert len(got) == len(expected)
+    for row, want in zip(got, expected):
+        if want is None:
+            assert row["beta"] is None
+        else:
+            assert row["beta"] == pytest.approx(want, rel=1e-9)
+    assert any(w is None for w in expected[4:]) and sum(w is not None for w in expected) > 20
+
+
+def test_sector_lookup_and_correlation(spark):
+    listed = spark.createDataFrame([("AAA",), ("BBB",), ("CCC",), ("DDD",)], "symbol string")
+    # Made-up vendor profiles for the test.
+    profiles = spark.createDataFrame(
+        [("AAA", 1, D(2024, 1, 1), '{"symbol": "AAA", "sector": "Technology"}'),
+         ("BBB", 1, D(2024, 1, 1), '{"symbol": "BBB", "sector": "Technology"}'),
+         ("CCC", 1, D(2024, 1, 1), '{"symbol": "CCC", "quoteType": "ETF"}')],
+        COMPANY_PROFILES,
+    )
+    sectors = listing.sector_refresh(listed, profiles)
+    assert {r.symbol: r.sector for r in sectors.collect()} == {
+        "AAA": "Technology", "BBB": "Technology", "CCC": "N/A", "DDD": None,
+    }
+    significance = spark.createDataFrame(
+        [("AAA", 30, 0.9, True), ("BBB", 30, 0.1, False), ("CCC", 30, 0.5, True), ("DDD", 30, 0.5, True)],
+        "ticker string, n long, correlation double, significant boolean",
+    )
+    got = industry.sector_correlation(significance, sectors).collect()
+    assert [(r.sector, r.n_tickers, round(r.mean_correlation, 9), r.n_significant) for r in got] == [
+        ("Technology", 2, 0.5, 1)
+    ]
