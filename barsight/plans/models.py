@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsight.functions.columns import ts_literal
-from barsight.models.grouped import FOREST_MODEL, forest_classifier_group, forest_regression_group
+from barsight.models.grouped import (
+    FOREST_MODEL,
+    Learner,
+    forest_classifier_group,
+    forest_learner,
+    forest_regression_group,
+)
 from barsight.operators import features as feats
 from barsight.operators import splits
 from barsight.operators.joins import spread_groups
@@ -105,17 +111,19 @@ def holdout_classifier(
     min_samples_split: int = 100,
     seed: int = 1,
     threshold: float | None = None,
+    learner: Learner | None = None,
 ) -> DataFrame:
     """Per ticker, fit on all but the last ``holdout`` complete rows and label those rows.
 
     ``threshold=None`` gives hard labels (majority of the trees' votes by
     probability); a threshold signals a rise when ``p_up >= threshold``.
+    ``learner`` replaces the default forest (see :func:`forest_learner`).
     """
     complete = feats.complete_rows(labelled).select("ticker", "ts", "target", *features)
     split = splits.tail_holdout(complete).withColumn("_test", F.col("split") == "test").drop("split")
+    fit = learner or forest_learner(n_trees, min_samples_split, seed)
     return spread_groups(split, "ticker").groupBy("ticker").applyInPandas(
-        forest_classifier_group(features, n_trees, min_samples_split, seed, threshold, "_test"),
-        _SIGNAL_WITH_PROB,
+        forest_classifier_group(features, fit, threshold, "_test"), _SIGNAL_WITH_PROB
     )
 
 
@@ -129,17 +137,19 @@ def walk_forward(
     min_samples_split: int = 100,
     seed: int = 1,
     threshold: float | None = None,
+    learner: Learner | None = None,
 ) -> DataFrame:
-    """Walk-forward backtest: a fresh forest per (ticker, fold), stacked test signals.
+    """Walk-forward backtest: a fresh model per (ticker, fold), stacked test signals.
 
     ``rows`` are the modelling rows of each ticker (``ticker, ts, target`` and
     the features).  Each fold trains only on earlier rows, so no prediction
-    uses a later row.  Returns the signals layout.
+    uses a later row.  ``learner`` replaces the default forest (see
+    :func:`forest_learner`).  Returns the signals layout.
     """
     folded = splits.fold_rows(rows.select("ticker", "ts", "target", *features), start, step)
+    fit = learner or forest_learner(n_trees, min_samples_split, seed)
     signals = spread_groups(folded, "ticker", "fold").groupBy("ticker", "fold").applyInPandas(
-        forest_classifier_group(features, n_trees, min_samples_split, seed, threshold, "is_test"),
-        _SIGNAL_WITH_PROB,
+        forest_classifier_group(features, fit, threshold, "is_test"), _SIGNAL_WITH_PROB
     )
     return signals.select("ts", "ticker", "target", "prediction", F.lit(version).alias("version"))
 

@@ -108,3 +108,32 @@ def test_holdout_classifier_single_class(spark):
     got = models.holdout_classifier(features.direction_labels(df), n_trees=10, threshold=0.6).collect()
     assert len(got) == 200
     assert all(r.p_up == 1.0 and r.prediction == 1 for r in got)
+
+
+def test_walk_forward_with_a_plugged_learner_matches_brute_force(spark, two_tickers):
+    from barsight.operators import features
+
+    class BaseRate:
+        def __init__(self, y):
+            self.p = float(np.mean(y))
+
+        def predict_proba(self, X):
+            return np.full(len(X), self.p)
+
+    def base_rate(X, y):
+        return BaseRate(y)
+
+    rows = features.complete_rows(features.direction_labels(two_tickers))
+    start, step = 300, 40
+    signals = models.walk_forward(
+        rows, models.PRICE_FEATURES, "t", start=start, step=step, threshold=0.5, learner=base_rate
+    )
+    got = {(r.ticker, r.ts): r.prediction for r in signals.collect()}
+    expected = {}
+    for ticker in ("AAA", "BBB", "LATE"):
+        series = sorted((r.ts, r.target) for r in rows.where(F.col("ticker") == ticker).collect())
+        targets = np.array([t for _, t in series], dtype=float)
+        for r in range(start, len(series)):
+            first_test = start + (r - start) // step * step
+            expected[(ticker, series[r][0])] = int(targets[:first_test].mean() >= 0.5)
+    assert got == expected
