@@ -26,17 +26,24 @@ BENCHMARK = "QQQ"
 Moment = str | dt.datetime | dt.date
 
 
-def clean_bars(history: DataFrame, since: Moment | None = None) -> DataFrame:
+def clean_bars(
+    history: DataFrame, since: Moment | None = None, by_ticker: bool = False
+) -> DataFrame:
     """Stored rows with a non-null close, one row per (ticker, ts).
 
-    Repeated loads of a bar collapse to one row.  The aggregation runs partial
-    on the map side, so repeats are dropped before the shuffle, and it is keyed
-    on (ticker, ts), so one very large ticker still spreads over many tasks.
+    Repeated loads of a bar collapse to one row.  By default the aggregation
+    runs partial on the map side, so repeats are dropped before the shuffle,
+    and it is keyed on (ticker, ts), so one very large ticker still spreads
+    over many tasks.  ``by_ticker=True`` shuffles the rows by ticker alone
+    instead and dedups within that partitioning: a following per-ticker
+    window or aggregate then needs no second shuffle of the bars.
     ``since`` is pushed to the Parquet scan as a filter on ``ts``.
     """
     rows = history.where(F.col("close").isNotNull())
     if since is not None:
         rows = rows.where(F.col("ts") >= ts_literal(since))
+    if by_ticker:
+        rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ticker")
     # Repeats are exact copies; if copies ever differ, ``first`` takes every
     # column from the same row within each partial aggregate.
     return rows.groupBy("ticker", "ts").agg(
@@ -92,22 +99,29 @@ def model_input(
     min_rows: int = MIN_ROWS,
     active_since: Moment = ACTIVE_SINCE,
     start: Moment | None = START,
+    by_ticker: bool = True,
 ) -> DataFrame:
     """Bars of eligible tickers from 1 January of ``start``'s year on.
 
     ``start=None`` keeps every bar of an eligible ticker (no start-year cut).
     The eligible set (one row per ticker) is materialised and broadcast when its
-    size allows, so the bar side is joined without a second shuffle.
+    size allows, so the bar side is filtered before any shuffle.  With
+    ``by_ticker`` (the default, for the per-ticker windows most analyses run)
+    the output is hash-partitioned by ticker, its one shuffle of the bars;
+    ``by_ticker=False`` keeps the (ticker, ts) dedup for consumers that only
+    aggregate and should spread a very large ticker (see :func:`clean_bars`).
     """
     floor = _scan_floor(count_since, active_since, start)
-    bars = clean_bars(history.select(*BAR_COLUMNS), floor)
+    columns = history.select(*BAR_COLUMNS)
     eligible = broadcast_if_small(
-        eligibility(bars.select("ticker", "ts"), count_since, min_rows, active_since).select("ticker"),
+        eligibility(clean_bars(columns, floor).select("ticker", "ts"), count_since, min_rows, active_since)
+        .select("ticker"),
         MAX_BROADCAST_TICKERS,
     )
     if start is not None:
-        bars = bars.where(F.col("ts") >= ts_literal(year_start(start)))
-    return bars.join(eligible, "ticker", "left_semi")
+        floor = year_start(start)
+    kept = columns.join(eligible, "ticker", "left_semi")
+    return clean_bars(kept, floor, by_ticker)
 
 
 def benchmark_rows(inputs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -126,8 +126,8 @@ def correlation_significance(correlations: DataFrame, critical: float = CRITICAL
 # Jobs over an input folder ---------------------------------------------------------
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_input(tables.price_history(spark, data_dir))
+def _inputs(spark: SparkSession, data_dir: str, by_ticker: bool = True) -> DataFrame:
+    return model_input(tables.price_history(spark, data_dir), by_ticker=by_ticker)
 
 
 def run_coefficient_refresh(
@@ -135,7 +135,7 @@ def run_coefficient_refresh(
 ) -> DataFrame:
     """Correlate every eligible ticker's close with the benchmark and append the
     rows to the ``coefficients`` table; returns the appended rows."""
-    rows = close_correlation(_inputs(spark, data_dir)).select(*COEFFICIENTS.fieldNames())
+    rows = close_correlation(_inputs(spark, data_dir, by_ticker=False)).select(*COEFFICIENTS.fieldNames())
     return append_rows(rows, table_path(warehouse_root(spark, warehouse), "coefficients"))
 
 
@@ -146,7 +146,7 @@ def run_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_yearly_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close correlation with the benchmark within each calendar year."""
-    return yearly_close_correlation(_inputs(spark, data_dir))
+    return yearly_close_correlation(_inputs(spark, data_dir, by_ticker=False))
 
 
 def run_index_beta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def run_rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tickers tracking the benchmark most closely."""
-    return correlation_ranking(close_correlation(_inputs(spark, data_dir)))
+    return correlation_ranking(close_correlation(_inputs(spark, data_dir, by_ticker=False)))
 
 
 def run_correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:

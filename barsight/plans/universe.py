@@ -10,7 +10,7 @@ from barsight.sources import tables
 
 def run_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars of eligible tickers from the start year on: what every model reads."""
-    return universe.model_input(tables.price_history(spark, data_dir))
+    return universe.model_input(tables.price_history(spark, data_dir), by_ticker=False)
 
 
 def run_eligible_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,4 +25,5 @@ def run_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rows_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-input rows per calendar year and in total."""
-    return universe.rows_per_year(universe.model_input(tables.price_history(spark, data_dir)))
+    bars = universe.model_input(tables.price_history(spark, data_dir), by_ticker=False)
+    return universe.rows_per_year(bars)
