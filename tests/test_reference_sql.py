@@ -16,6 +16,7 @@ DIRTY = [
     "revised_bars", "revised_history_replace", "bar_quality_report", "ingest_status", "run_summary",
     "latest_bar", "high_water_marks", "change_check", "missing_sessions", "listing_coverage",
     "daily_mean_close", "model_input", "eligible_tickers", "direction_labels",
+    "rolling_features", "return_correlation", "rolling_beta", "sector_correlation",
 ]
 
 
