@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "yearly_index_correlation": correlation.run_yearly_index_correlation,
     "index_beta": correlation.run_index_beta,
     "rolling_beta": correlation.run_rolling_beta,
+    "rolling_correlation": correlation.run_rolling_correlation,
     "correlation_ranking": correlation.run_correlation_ranking,
     "correlation_significance": correlation.run_correlation_significance,
     "trend_fit": trend.run_trend_fit,

@@ -9,7 +9,7 @@ processed in parallel and no per-ticker loop exists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.columns import correlation_t_stat, pearson
@@ -67,31 +67,61 @@ def index_beta(inputs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     )
 
 
-def rolling_beta(inputs: DataFrame, window: int = BETA_WINDOW, benchmark: str = BENCHMARK) -> DataFrame:
-    """``ticker, ts, beta``: beta to the benchmark over each ticker's last ``window`` return pairs.
+def _window_moments(inputs: DataFrame, window: int, benchmark: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Return pairs with running totals, and windowed moment expressions over them.
 
-    One row per return pair (both returns present).  ``beta`` is NULL until
-    ``window`` pairs exist and when the benchmark's returns in the window do not
-    vary.  The window moments are differences of running totals (one sorted
-    pass per ticker, O(1) per row): beta is the windowed covariance over the
-    benchmark's windowed variance, whose ``n / (n - 1)`` factors cancel.
+    One row per return pair (both returns present).  The moments are means over
+    the ticker's last ``window`` pairs, taken as differences of running totals
+    (one sorted pass per ticker, O(1) per row); each is NULL until ``window``
+    pairs exist.  ``cov``, ``var_x`` and ``var_y`` are population moments, so
+    ratios of them equal the ratios of the sample moments.
     """
     pairs = aligned_returns(benchmark_aligned(inputs, benchmark)).where(
         F.col("ret").isNotNull() & F.col("bench_ret").isNotNull()
     )
-    moments = pairs.select(
+    products = pairs.select(
         "ticker",
         "ts",
         "ret",
         "bench_ret",
         (F.col("ret") * F.col("bench_ret")).alias("cross"),
-        (F.col("bench_ret") * F.col("bench_ret")).alias("square"),
+        (F.col("ret") * F.col("ret")).alias("square_x"),
+        (F.col("bench_ret") * F.col("bench_ret")).alias("square_y"),
     )
-    running = with_running_totals(moments, ["ret", "bench_ret", "cross", "square"])
+    running = with_running_totals(products, ["ret", "bench_ret", "cross", "square_x", "square_y"])
     mean_x, mean_y = rolling_mean("ret", window), rolling_mean("bench_ret", window)
-    cov = rolling_mean("cross", window) - mean_x * mean_y
-    var = rolling_mean("square", window) - mean_y * mean_y
-    return running.select("ticker", "ts", F.when(var > 0, cov / var).alias("beta"))
+    moments = {
+        "cov": rolling_mean("cross", window) - mean_x * mean_y,
+        "var_x": rolling_mean("square_x", window) - mean_x * mean_x,
+        "var_y": rolling_mean("square_y", window) - mean_y * mean_y,
+    }
+    return running, moments
+
+
+def rolling_beta(inputs: DataFrame, window: int = BETA_WINDOW, benchmark: str = BENCHMARK) -> DataFrame:
+    """``ticker, ts, beta``: beta to the benchmark over each ticker's last ``window`` return pairs.
+
+    One row per return pair.  ``beta`` is the windowed covariance over the
+    benchmark's windowed variance; NULL until ``window`` pairs exist and when
+    the benchmark's returns in the window do not vary.
+    """
+    running, m = _window_moments(inputs, window, benchmark)
+    return running.select("ticker", "ts", F.when(m["var_y"] > 0, m["cov"] / m["var_y"]).alias("beta"))
+
+
+def rolling_correlation(
+    inputs: DataFrame, window: int = BETA_WINDOW, benchmark: str = BENCHMARK
+) -> DataFrame:
+    """``ticker, ts, correlation``: return correlation over each ticker's last ``window`` pairs.
+
+    One row per return pair.  NULL until ``window`` pairs exist and when either
+    series is constant in the window; clipped to [-1, 1] against rounding.
+    """
+    running, m = _window_moments(inputs, window, benchmark)
+    positive = (m["var_x"] > 0) & (m["var_y"] > 0)
+    r = m["cov"] / F.sqrt(m["var_x"] * m["var_y"])
+    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return running.select("ticker", "ts", F.when(positive, clipped).alias("correlation"))
 
 
 def correlation_ranking(coefficients: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
@@ -159,6 +189,11 @@ def run_rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_beta(_inputs(spark, data_dir))
 
 
+def run_rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return correlation of each eligible ticker with the benchmark over trailing 250-pair windows."""
+    return rolling_correlation(_inputs(spark, data_dir))
+
+
 def run_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tickers tracking the benchmark most closely."""
     return correlation_ranking(close_correlation(_inputs(spark, data_dir, by_ticker=False)))

@@ -354,13 +354,19 @@ def test_rolling_means_recover_after_nan(spark):
     assert [r["mean_close"] for r in got] == [None, None, None, 13.0, 15.0]
 
 
-def _brute_rolling_beta(closes, bench, window):
-    """Beta over the last ``window`` return pairs, from plain lists (None = no bar)."""
+def _return_pairs(closes, bench):
+    """Returns of both series between consecutive shared days (None = no bar)."""
     shared = [(c, b) for c, b in zip(closes, bench) if c is not None and b is not None]
     pairs = []
     for (c0, b0), (c1, b1) in zip(shared, shared[1:]):
         if c0 != 0 and b0 != 0:
             pairs.append((c1 / c0 - 1, b1 / b0 - 1))
+    return pairs
+
+
+def _brute_rolling_beta(closes, bench, window):
+    """Beta over the last ``window`` return pairs, from plain lists."""
+    pairs = _return_pairs(closes, bench)
     betas = []
     for i in range(len(pairs)):
         if i + 1 < window:
@@ -372,7 +378,21 @@ def _brute_rolling_beta(closes, bench, window):
     return betas
 
 
-def test_rolling_beta_matches_brute_force(spark):
+def _brute_rolling_correlation(closes, bench, window):
+    """Pearson correlation over the last ``window`` return pairs, from plain lists."""
+    pairs = _return_pairs(closes, bench)
+    out = []
+    for i in range(len(pairs)):
+        if i + 1 < window:
+            out.append(None)
+            continue
+        x, y = np.array(pairs[i + 1 - window : i + 1]).T
+        out.append(None if np.var(x) == 0 or np.var(y) == 0 else float(np.corrcoef(x, y)[0, 1]))
+    return out
+
+
+@pytest.fixture
+def beta_bars(spark):
     rng = np.random.default_rng(7)
     days = [D(2023, 1, 1) + dt.timedelta(days=i) for i in range(40)]
     bench = [float(v) for v in 100 * np.cumprod(1 + rng.normal(0, 0.01, 40))]
@@ -383,7 +403,25 @@ def test_rolling_beta_matches_brute_force(spark):
     aaa[30] = None
     rows = [("QQQ", t, b, b, b, b, 1) for t, b in zip(days, bench) if b is not None]
     rows += [("AAA", t, c, c, c, c, 1) for t, c in zip(days, aaa) if c is not None]
-    got = _by_ts(correlation.rolling_beta(spark.createDataFrame(rows, BARS), window=4))
+    return spark.createDataFrame(rows, BARS), aaa, bench
+
+
+def test_rolling_correlation_matches_brute_force(beta_bars):
+    bars, aaa, bench = beta_bars
+    got = _by_ts(correlation.rolling_correlation(bars, window=4))
+    expected = _brute_rolling_correlation(aaa, bench, 4)
+    assert len(got) == len(expected)
+    for row, want in zip(got, expected):
+        if want is None:
+            assert row["correlation"] is None
+        else:
+            assert row["correlation"] == pytest.approx(want, rel=1e-9, abs=1e-12)
+    assert sum(w is not None for w in expected) > 20
+
+
+def test_rolling_beta_matches_brute_force(beta_bars):
+    bars, aaa, bench = beta_bars
+    got = _by_ts(correlation.rolling_beta(bars, window=4))
     expected = _brute_rolling_beta(aaa, bench, 4)
     assert len(got) == len(expected)
     for row, want in zip(got, expected):
