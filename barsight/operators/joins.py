@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Row limits for sides that may be broadcast.  A ticker-sized table is bounded
@@ -58,14 +58,22 @@ def global_row_number(
     )
 
 
+def key_partitions(spark: SparkSession) -> int:
+    """Partition count of the explicit shuffles by ticker (and by ticker and fold).
+
+    ``spark.sql.shuffle.partitions``, but at least three per core.  One count for
+    all of them lets Spark drop a repartition whose input is already hashed the
+    same way, so bars shuffled by ticker reach a per-ticker stage unmoved.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
+
+
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by ``keys`` into at least three partitions per core.
+    """Hash-partition by ``keys`` into :func:`key_partitions` partitions.
 
     Grouped pandas stages are compute-heavy on little data; adaptive execution
     would otherwise coalesce their small shuffle into a handful of tasks.  An
     explicit partition count is kept as is, and the following ``groupBy`` on the
     same keys reuses this partitioning without another shuffle.
     """
-    spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
-    return df.repartition(n, *keys)
+    return df.repartition(key_partitions(df.sparkSession), *keys)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsight.functions.columns import to_datetime, ts_literal, year_start
-from barsight.operators.joins import MAX_BROADCAST_TICKERS, broadcast_if_small
+from barsight.operators.joins import MAX_BROADCAST_TICKERS, broadcast_if_small, key_partitions
 from barsight.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
 COUNT_SINCE = "2010-01-01"
@@ -43,7 +43,7 @@ def clean_bars(
     if since is not None:
         rows = rows.where(F.col("ts") >= ts_literal(since))
     if by_ticker:
-        rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ticker")
+        rows = rows.repartition(key_partitions(rows.sparkSession), "ticker")
     # Repeats are exact copies; if copies ever differ, ``first`` takes every
     # column from the same row within each partial aggregate.
     return rows.groupBy("ticker", "ts").agg(
