@@ -137,3 +137,22 @@ def test_walk_forward_with_a_plugged_learner_matches_brute_force(spark, two_tick
             first_test = start + (r - start) // step * step
             expected[(ticker, series[r][0])] = int(targets[:first_test].mean() >= 0.5)
     assert got == expected
+
+
+def test_a_ticker_that_cannot_be_fitted_yields_no_rows():
+    import pandas as pd
+
+    from barsight.models.grouped import forest_regression_group
+
+    fit_predict = forest_regression_group(["open"], n_trees=5, seed=1, version="v")
+    # Made-up rows whose close cannot be read as a number.
+    broken = pd.DataFrame(
+        {
+            "ticker": ["BAD"] * 3,
+            "ts": pd.date_range("2023-01-02", periods=3),
+            "open": [1.0, 2.0, 3.0],
+            "close": ["x", "y", "z"],
+            "_train": [True, True, False],
+        }
+    )
+    assert fit_predict(broken).empty
