@@ -23,6 +23,10 @@ from barsight.sources.storage import append_rows, table_path, warehouse_root
 RANKING_SIZE = 10
 CRITICAL_T = 1.96
 BETA_WINDOW = 250
+# A windowed variance at or below this share of the window's mean square is
+# taken as zero: differences of running totals leave rounding noise of about
+# 1e-14 of it where the returns do not vary at all.
+FLAT_SHARE = 1e-10
 
 
 def close_correlation(inputs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
@@ -74,7 +78,8 @@ def _window_moments(inputs: DataFrame, window: int, benchmark: str) -> tuple[Dat
     the ticker's last ``window`` pairs, taken as differences of running totals
     (one sorted pass per ticker, O(1) per row); each is NULL until ``window``
     pairs exist.  ``cov``, ``var_x`` and ``var_y`` are population moments, so
-    ratios of them equal the ratios of the sample moments.
+    ratios of them equal the ratios of the sample moments; ``varies_x`` and
+    ``varies_y`` say whether a variance is above rounding noise (``FLAT_SHARE``).
     """
     pairs = aligned_returns(benchmark_aligned(inputs, benchmark)).where(
         F.col("ret").isNotNull() & F.col("bench_ret").isNotNull()
@@ -90,10 +95,14 @@ def _window_moments(inputs: DataFrame, window: int, benchmark: str) -> tuple[Dat
     )
     running = with_running_totals(products, ["ret", "bench_ret", "cross", "square_x", "square_y"])
     mean_x, mean_y = rolling_mean("ret", window), rolling_mean("bench_ret", window)
+    square_x, square_y = rolling_mean("square_x", window), rolling_mean("square_y", window)
+    var_x, var_y = square_x - mean_x * mean_x, square_y - mean_y * mean_y
     moments = {
         "cov": rolling_mean("cross", window) - mean_x * mean_y,
-        "var_x": rolling_mean("square_x", window) - mean_x * mean_x,
-        "var_y": rolling_mean("square_y", window) - mean_y * mean_y,
+        "var_x": var_x,
+        "var_y": var_y,
+        "varies_x": var_x > F.lit(FLAT_SHARE) * square_x,
+        "varies_y": var_y > F.lit(FLAT_SHARE) * square_y,
     }
     return running, moments
 
@@ -106,7 +115,7 @@ def rolling_beta(inputs: DataFrame, window: int = BETA_WINDOW, benchmark: str =
     the benchmark's returns in the window do not vary.
     """
     running, m = _window_moments(inputs, window, benchmark)
-    return running.select("ticker", "ts", F.when(m["var_y"] > 0, m["cov"] / m["var_y"]).alias("beta"))
+    return running.select("ticker", "ts", F.when(m["varies_y"], m["cov"] / m["var_y"]).alias("beta"))
 
 
 def rolling_correlation(
@@ -118,7 +127,7 @@ def rolling_correlation(
     series is constant in the window; clipped to [-1, 1] against rounding.
     """
     running, m = _window_moments(inputs, window, benchmark)
-    positive = (m["var_x"] > 0) & (m["var_y"] > 0)
+    positive = m["varies_x"] & m["varies_y"]
     r = m["cov"] / F.sqrt(m["var_x"] * m["var_y"])
     clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     return running.select("ticker", "ts", F.when(positive, clipped).alias("correlation"))

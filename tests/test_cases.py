@@ -364,6 +364,11 @@ def _return_pairs(closes, bench):
     return pairs
 
 
+def _flat(values):
+    """Whether a window of returns does not vary (beyond rounding)."""
+    return np.var(values) <= 1e-10 * np.mean(values * values)
+
+
 def _brute_rolling_beta(closes, bench, window):
     """Beta over the last ``window`` return pairs, from plain lists."""
     pairs = _return_pairs(closes, bench)
@@ -373,8 +378,10 @@ def _brute_rolling_beta(closes, bench, window):
             betas.append(None)
             continue
         x, y = np.array(pairs[i + 1 - window : i + 1]).T
-        var = np.var(y, ddof=1)
-        betas.append(None if var == 0 else float(np.cov(x, y, ddof=1)[0, 1] / var))
+        if _flat(y):
+            betas.append(None)
+        else:
+            betas.append(float(np.cov(x, y, ddof=1)[0, 1] / np.var(y, ddof=1)))
     return betas
 
 
@@ -387,7 +394,7 @@ def _brute_rolling_correlation(closes, bench, window):
             out.append(None)
             continue
         x, y = np.array(pairs[i + 1 - window : i + 1]).T
-        out.append(None if np.var(x) == 0 or np.var(y) == 0 else float(np.corrcoef(x, y)[0, 1]))
+        out.append(None if _flat(x) or _flat(y) else float(np.corrcoef(x, y)[0, 1]))
     return out
 
 

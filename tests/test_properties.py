@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barsight.operators import features
+from barsight.plans import correlation
+from tests.test_cases import _brute_rolling_beta, _brute_rolling_correlation
 
 BARS = "ticker string, ts timestamp_ntz, open double, high double, low double, close double, volume bigint"
 START = dt.datetime(2024, 1, 1)
@@ -55,3 +57,37 @@ def test_changing_the_last_bar_keeps_earlier_features(spark, a, va, bump):
     keep = len(a) - 2
     strip = lambda rows: [r[:2] + r[8:] for r in rows[:keep]]
     assert strip(before) == strip(after)
+
+
+# Closes may be 0 or missing (None); powers of two give runs of equal returns,
+# so some windows have no variance.
+gappy_prices = st.lists(
+    st.one_of(st.none(), st.just(0.0), st.integers(min_value=0, max_value=12).map(lambda v: float(2**v % 50))),
+    min_size=4,
+    max_size=30,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(a=gappy_prices, q=gappy_prices)
+def test_rolling_beta_and_correlation_match_brute_force(spark, a, q):
+    n = min(len(a), len(q))
+    a, q = a[:n], q[:n]
+    rows = [("A", START + dt.timedelta(days=i), c, c, c, c, 1) for i, c in enumerate(a) if c is not None]
+    rows += [("QQQ", START + dt.timedelta(days=i), c, c, c, c, 1) for i, c in enumerate(q) if c is not None]
+    df = _frame_rows(spark, rows)
+    for fn, brute, column in (
+        (correlation.rolling_beta, _brute_rolling_beta, "beta"),
+        (correlation.rolling_correlation, _brute_rolling_correlation, "correlation"),
+    ):
+        got = [r[column] for r in fn(df, window=3).where(F.col("ticker") == "A").orderBy("ts").collect()]
+        want = brute(a, q, 3)
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            assert (g is None) == (w is None)
+            if w is not None:
+                assert abs(g - w) <= 1e-6 * max(1.0, abs(w))
+
+
+def _frame_rows(spark, rows):
+    return spark.createDataFrame(rows, BARS)
