@@ -31,24 +31,26 @@ def clean_bars(
 ) -> DataFrame:
     """Stored rows with a non-null close, one row per (ticker, ts).
 
-    Repeated loads of a bar collapse to one row.  By default the aggregation
-    runs partial on the map side, so repeats are dropped before the shuffle,
-    and it is keyed on (ticker, ts), so one very large ticker still spreads
-    over many tasks.  ``by_ticker=True`` shuffles the rows by ticker alone
-    instead and dedups within that partitioning: a following per-ticker
-    window or aggregate then needs no second shuffle of the bars.
+    Repeated loads of a bar collapse to one row.  The dedup is keyed on
+    (ticker, ts), so the copies of one very large or often reloaded ticker
+    spread over many tasks by day, and it aggregates partially before its
+    shuffle.  ``by_ticker=True`` then hash-partitions the deduped bars by
+    ticker (into :func:`key_partitions` partitions): after the dedup a ticker
+    holds at most one row per trading day, and the per-ticker windows,
+    aggregates and grouped stages that follow reuse that partitioning.
     ``since`` is pushed to the Parquet scan as a filter on ``ts``.
     """
     rows = history.where(F.col("close").isNotNull())
     if since is not None:
         rows = rows.where(F.col("ts") >= ts_literal(since))
-    if by_ticker:
-        rows = rows.repartition(key_partitions(rows.sparkSession), "ticker")
     # Repeats are exact copies; if copies ever differ, ``first`` takes every
     # column from the same row within each partial aggregate.
-    return rows.groupBy("ticker", "ts").agg(
+    bars = rows.groupBy("ticker", "ts").agg(
         *[F.first(c).alias(c) for c in [*PRICE_COLUMNS, "volume"]]
     ).select(*BAR_COLUMNS)
+    if by_ticker:
+        bars = bars.repartition(key_partitions(bars.sparkSession), "ticker")
+    return bars
 
 
 def eligibility(
@@ -107,9 +109,10 @@ def model_input(
     The eligible set (one row per ticker) is materialised and broadcast when its
     size allows, so the bar side is filtered before any shuffle.  With
     ``by_ticker`` (the default, for the per-ticker windows most analyses run)
-    the output is hash-partitioned by ticker, its one shuffle of the bars;
-    ``by_ticker=False`` keeps the (ticker, ts) dedup for consumers that only
-    aggregate and should spread a very large ticker (see :func:`clean_bars`).
+    the deduped output is hash-partitioned by ticker; ``by_ticker=False``
+    leaves it partitioned by (ticker, ts) for consumers that only aggregate,
+    so a very large ticker still spreads over many tasks (see
+    :func:`clean_bars`).
     """
     floor = _scan_floor(count_since, active_since, start)
     columns = history.select(*BAR_COLUMNS)

@@ -1,8 +1,9 @@
 """Physical-plan properties that keep the jobs cheap as the tables grow.
 
 The plans are read from ``explain`` output: the bar table is scanned with
-only the needed columns and with the date filters pushed to Parquet, and the
-per-ticker jobs shuffle the bars once.
+only the needed columns and with the date filters pushed to Parquet, repeated
+loads are collapsed on (ticker, ts), and the per-ticker jobs then shuffle the
+deduped bars by ticker once.
 """
 
 import contextlib
@@ -41,9 +42,13 @@ def _bar_shuffles(plan: str) -> int:
     return len(re.findall(r"Exchange hashpartitioning\(ticker#\d+, \d+\), REPARTITION_BY_NUM", plan))
 
 
-def test_window_job_shuffles_the_bars_once(inputs):
-    rolled = features.rolling_features(features.direction_labels(inputs))
-    assert _bar_shuffles(_plan(rolled)) == 1
+def test_window_job_dedups_by_day_then_shuffles_by_ticker_once(inputs):
+    plan = _plan(features.rolling_features(features.direction_labels(inputs)))
+    assert _bar_shuffles(plan) == 1
+    # Repeated loads are collapsed on (ticker, ts) below the ticker shuffle, so
+    # the copies of one ticker never meet in a single task.
+    below = plan.split("REPARTITION_BY_NUM", 1)[1]
+    assert re.search(r"Exchange hashpartitioning\(ticker#\d+, ts#\d+", below)
 
 
 def test_window_then_aggregate_shuffles_the_bars_once(inputs):
