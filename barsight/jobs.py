@@ -94,11 +94,14 @@ def main(argv: list[str] | None = None) -> None:
     from barsight.session import build_session
 
     spark = build_session()
-    result = JOBS[args.job](spark, args.data_dir)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
-    if args.show:
-        result.show(args.show, truncate=False)
+    try:
+        result = JOBS[args.job](spark, args.data_dir)
+        if args.output:
+            result.write.mode("overwrite").parquet(args.output)
+        if args.show:
+            result.show(args.show, truncate=False)
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":
