@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barsight.llm import exact_dedup, mixing
+from barsight.llm import exact_dedup, mixing, packing, quality
 from barsight.llm.common import read
 
 
@@ -17,3 +18,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document enters a training mix with weighted sources."""
     mix = mixing.mix_sources(read(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    pieces = packing.pack(read(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept for measuring the classifier (one in three)."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by a classifier that never saw the held-out labels."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = quality.fit(docs, labels, ~held_out(F.col("doc_id")))
+    return quality.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
