@@ -14,6 +14,8 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -24,57 +26,72 @@ from pyspark.sql import types as T
 from barsight.llm.common import saved, text_of
 
 REMEMBERED_WORDS = 600_000
+# Stands for a word that repeats the one before it; no word of a text holds white space.
+AGAIN = " again"
 
 
 @dataclass(frozen=True)
 class Settings:
     """``sample`` bounds the labelled documents that the model is fitted on."""
 
-    sample: int = 4000
+    sample: int = 1500
     buckets: int = 1 << 17
     width: int = 8
-    shortest: int = 2
+    shortest: int = 3
     longest: int = 4
-    epochs: int = 12
+    epochs: int = 4
     batch: int = 32
     rate: float = 2.0
     seed: int = 5
 
 
-def features(word: str, settings: Settings) -> list[int]:
+def features(word: str, settings: Settings) -> np.ndarray:
     """Buckets of a word and of its character n-grams, with marked word ends."""
+    if word == AGAIN:
+        return np.array([zlib.crc32(b"again") % settings.buckets])
     marked = f"<{word}>".encode()
     n = len(marked)
     grams = [marked[i : i + k] for k in range(settings.shortest, settings.longest + 1) for i in range(n - k + 1)]
-    return [zlib.crc32(g) % settings.buckets for g in (b"=" + marked, *grams)]
+    return np.array([zlib.crc32(g) % settings.buckets for g in (b"=" + marked, *grams)])
 
 
-def _document(text: str, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+def words_of(text: str) -> list[str]:
+    """The words of a text; one that repeats its predecessor is replaced by a mark of repetition."""
+    words = text.split()
+    if any(map(eq, words, islice(words, 1, None))):
+        return [words[0], *(AGAIN if a == b else b for a, b in pairwise(words))]
+    return words
+
+
+def _document(text: str, settings: Settings, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets of a text and their shares of all its features."""
-    found: Counter[int] = Counter()
-    for word, times in Counter(text.split()).items():
-        for bucket in features(word, settings):
-            found[bucket] += times
-    ids = np.fromiter(found.keys(), np.int64, len(found))
-    counts = np.fromiter(found.values(), np.float64, len(found))
-    return ids, counts / max(1.0, counts.sum())
+    counts = Counter(words_of(text))
+    if not counts:
+        return np.zeros(0, np.int64), np.zeros(0)
+    for word in counts.keys() - known.keys():
+        known[word] = features(word, settings)
+    parts = [known[w] for w in counts]
+    times = np.repeat(np.fromiter(counts.values(), np.float64, len(parts)), [len(p) for p in parts])
+    ids, at = np.unique(np.concatenate(parts), return_inverse=True)
+    shares = np.bincount(at, times)
+    return ids, shares / shares.sum()
 
 
 def train(texts: list[str], labels: list[int], settings: Settings) -> tuple[np.ndarray, float]:
     """Fit vectors and softmax; return each bucket's log-odds and the bias.
 
-    Classes weigh the same whatever their share of the sample.  With one class
-    or no rows the log-odds are 0 and the bias gives the share of label 1.
+    With one class or no rows the log-odds are 0 and the bias gives the share
+    of label 1.
     """
     y = np.array(labels, np.int64)
     share = float(np.clip(y.mean(), 1e-3, 1 - 1e-3)) if len(y) else 0.5
     if len(set(labels)) < 2:
         return np.zeros(settings.buckets), math.log(share / (1 - share))
     rng = np.random.default_rng(settings.seed)
-    docs = [_document(t, settings) for t in texts]
+    known: dict[str, np.ndarray] = {}
+    docs = [_document(t, settings, known) for t in texts]
     vectors = rng.uniform(-1, 1, (settings.buckets, settings.width)) / settings.width
     output, bias = np.zeros((settings.width, 2)), np.zeros(2)
-    weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share))
     steps = settings.epochs * math.ceil(len(y) / settings.batch)
     step = 0
     for _ in range(settings.epochs):
@@ -87,7 +104,7 @@ def train(texts: list[str], labels: list[int], settings: Settings) -> tuple[np.n
             scores = hidden @ output + bias
             chance = np.exp(scores - scores.max(axis=1, keepdims=True))
             chance /= chance.sum(axis=1, keepdims=True)
-            error = (chance - np.eye(2)[y[rows]]) * weight[rows, None] / len(rows)
+            error = (chance - np.eye(2)[y[rows]]) / len(rows)
             back = error @ output.T
             output -= rate * hidden.T @ error
             bias -= rate * error.sum(axis=0)
@@ -147,7 +164,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float, Settings], text_col:
         for batch in batches:
             scores = []
             for text in batch.column(text_col):
-                total = sum(map(shares.__getitem__, (text.as_py() or "").split()), 0j)
+                total = sum(map(shares.__getitem__, words_of(text.as_py() or "")), 0j)
                 scores.append(total.real / max(1.0, total.imag) + bias)
                 if len(shares) > REMEMBERED_WORDS:
                     shares.clear()

@@ -38,3 +38,27 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
