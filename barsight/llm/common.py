@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Hashable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +42,15 @@ def text_of(column: str) -> Column:
 
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def for_worker[T](key: Hashable, make: Callable[[], T]) -> T:
+    """An object that the tasks of one Python worker process share, such as a memo.
+
+    It only saves work: a task in a fresh worker starts with a new one.
+    """
+    # Spark keeps workers, but unpickles a task's functions and their globals anew.
+    shared = vars(sys).setdefault("_barsight_worker", {})
+    if key not in shared:
+        shared[key] = make()
+    return shared[key]

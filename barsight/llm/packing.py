@@ -10,6 +10,8 @@ Only the last sequence can need padding.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -19,15 +21,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from barsight.llm.common import broadcast_up_to, saved, text_of
+from barsight.llm.common import broadcast_up_to, for_worker, saved, text_of
 
 SEQUENCE_LENGTH = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-# Words whose ids a task remembers, and documents it tokenises at a time.
-REMEMBERED_WORDS = 600_000
+# Words whose ids a Python worker remembers, and documents it holds at a time.
+REMEMBERED_WORDS = 1_200_000
 DOCUMENTS_AT_ONCE = 500
+# Signs that end words; a run of them is a token group of its own after a letter.
+SIGNS = ".,;:!?#$%&*|"
 # One row per input partition: 16 bytes each.
 MAX_PARTITIONS = 5_000_000
 
@@ -37,59 +42,67 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def word_tokenizer(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their token ids as little-endian 16-bit integers.
+def word_tokenizer(vocabulary: str) -> Callable[[str], bytes]:
+    """A function from a text to its token ids as little-endian 16-bit integers.
 
-    For vocabularies that drop white space and lower the case, so each word's
-    ids depend on that word alone and a word is tokenised once per task.
+    For byte-level vocabularies that drop white space and lower the case, so
+    each word's ids depend on that word alone and are remembered.  Plain Latin
+    words go straight to the merge rules; all others take the tokenizer's whole
+    path.
     """
-    import re
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(vocabulary)
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("token ids need more than 16 bits")
+    merge = tokenizer.model.tokenize
+    # Byte-level vocabularies spell bytes without a printable Latin-1 character as U+0100 and up.
+    unprintable = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    spelling = {b: 256 + i for i, b in enumerate(unprintable)}
+
+    class Known(dict):
+        def __missing__(self, word: str) -> bytes:
+            low = word.lower()
+            if low.isalpha() and max(low) < "\u0250":
+                if low != word:
+                    found = self[low]
+                else:
+                    spelt = word if word.isascii() else word.encode().decode("latin-1").translate(spelling)
+                    found = _packed([token.id for token in merge(spelt)])
+            elif (stem := low.rstrip(SIGNS)) != low and stem.isalpha() and max(stem) < "\u0250":
+                found = self[stem] + self[low[len(stem) :]]
+            else:
+                found = _packed(tokenizer.encode(word, add_special_tokens=False).ids)
+            self[word] = found
+            return found
+
+    known = for_worker(("word ids", hash(vocabulary)), Known)
     # Unicode White_Space; str.split() would also split at U+001C to U+001F.
     split = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+").findall
-    plain_split = re.compile("[\x1c-\x1f]").search
-    known: dict[str, bytes] = {}
-
-    def learn(words: list[str]) -> None:
-        for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u2").tobytes()
+    separators = re.compile("[\x1c-\x1f]").search
 
-    def tokenize(texts: list[str]) -> list[bytes]:
+    def tokenize(text: str) -> bytes:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        words = [split(t) if plain_split(t) else t.split() for t in texts]
-        new = set().union(*words).difference(known)
-        # "Word," is "word" and ",": both are mostly known or shared by many new words.
-        stems = {w: (w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w) for w in new}
-        stems = {w: s.lower() if s.isascii() and s.isalpha() else s for w, s in stems.items()}
-        learn(list(set(stems.values()).union(".,").difference(known)))
-        for word, stem in stems.items():
-            if word not in known:
-                ends = word[-1] if len(stem) < len(word) else ""
-                known[word] = known[stem] + known[ends] if ends else known[stem]
-        return [b"".join(map(known.__getitem__, w)) for w in words]
+        return b"".join(map(known.__getitem__, split(text) if separators(text) else text.split()))
 
     return tokenize
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}H", *ids)
+
+
 def _tokens(
     docs: DataFrame, id_col: str, text_col: str, vocabulary: str, end_id: int
 ) -> DataFrame:
     """Saved table of ``id``, ``part``, ``before`` (tokens earlier in the part), ``tokens`` and ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u2").tobytes()
+        part, before, end = TaskContext.get().partitionId(), 0, _packed([end_id])
         tokenize = word_tokenizer(vocabulary)
         for whole in batches:
             for at in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
                 batch = whole.slice(at, DOCUMENTS_AT_ONCE)
-                ids = [x + end for x in tokenize(batch.column("text").to_pylist())]
+                ids = [tokenize(text) + end for text in batch.column("text").to_pylist()]
                 sizes = np.array([len(x) // 2 for x in ids], np.int64)
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
