@@ -153,3 +153,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         keep.eqNullSafe(F.col("id")).alias("kept"),
         "text_sha256",
     )
+
+
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of identical texts, all columns unchanged.
+
+    The row with the largest id stays; rows that repeat both text and id, or
+    that share a text and have no id at all, stay together.
+    """
+    groups = duplicate_groups(docs, id_col, text_col)
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(text_of(text_col), 256).alias("text_sha256"))
+    unique = F.col("group_size").isNull()
+    return (
+        rows.join(broadcast_up_to(groups), "text_sha256", "left")
+        .where(unique | F.col("keep_id").eqNullSafe(F.col("row")[id_col]))
+        .select("row.*")
+    )

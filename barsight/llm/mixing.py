@@ -141,3 +141,20 @@ def mix_sources(
             (F.col("copies") * F.col("size")).cast("long").alias("taken"),
         )
     )
+
+
+def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, all columns unchanged.
+
+    Rows that share an id (or have none) are all taken as often as the one of
+    them that is taken most.
+    """
+    mix = mix_sources(docs, id_col, text_col, source_col)
+    copies = mix.groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    copies = broadcast_up_to(saved(copies, "copies"), 2_000_000)
+    return (
+        docs.select(F.struct("*").alias("row"))
+        .join(copies, F.col("row")[id_col].eqNullSafe(F.col("id")))
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .select("row.*")
+    )

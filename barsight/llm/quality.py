@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsight.llm.common import saved, text_of
+from barsight.llm.common import for_worker, saved, text_of
 
 REMEMBERED_WORDS = 600_000
 # Stands for a word that repeats the one before it; no word of a text holds white space.
@@ -39,7 +39,7 @@ class Settings:
     width: int = 8
     shortest: int = 3
     longest: int = 4
-    epochs: int = 4
+    steps: int = 200
     batch: int = 32
     rate: float = 2.0
     seed: int = 5
@@ -92,26 +92,24 @@ def train(texts: list[str], labels: list[int], settings: Settings) -> tuple[np.n
     docs = [_document(t, settings, known) for t in texts]
     vectors = rng.uniform(-1, 1, (settings.buckets, settings.width)) / settings.width
     output, bias = np.zeros((settings.width, 2)), np.zeros(2)
-    steps = settings.epochs * math.ceil(len(y) / settings.batch)
-    step = 0
-    for _ in range(settings.epochs):
-        order = rng.permutation(len(y))
-        for start in range(0, len(y), settings.batch):
-            rows = order[start : start + settings.batch]
-            rate = settings.rate * (1 - step / steps)
-            step += 1
-            hidden = np.array([docs[r][1] @ vectors[docs[r][0]] for r in rows])
-            scores = hidden @ output + bias
-            chance = np.exp(scores - scores.max(axis=1, keepdims=True))
-            chance /= chance.sum(axis=1, keepdims=True)
-            error = (chance - np.eye(2)[y[rows]]) / len(rows)
-            back = error @ output.T
-            output -= rate * hidden.T @ error
-            bias -= rate * error.sum(axis=0)
-            for r, gradient in zip(rows, back, strict=True):
-                ids, shares = docs[r]
-                # Vectors of rare features move as far as those of frequent ones.
-                vectors[ids] -= rate * len(rows) * np.sqrt(shares)[:, None] * gradient
+    order = np.zeros(0, np.int64)
+    for step in range(settings.steps):
+        if len(order) < settings.batch:
+            order = np.concatenate([order, rng.permutation(len(y))])
+        rows, order = order[: settings.batch], order[settings.batch :]
+        rate = settings.rate * (1 - step / settings.steps)
+        hidden = np.array([docs[r][1] @ vectors[docs[r][0]] for r in rows])
+        scores = hidden @ output + bias
+        chance = np.exp(scores - scores.max(axis=1, keepdims=True))
+        chance /= chance.sum(axis=1, keepdims=True)
+        error = (chance - np.eye(2)[y[rows]]) / len(rows)
+        back = error @ output.T
+        output -= rate * hidden.T @ error
+        bias -= rate * error.sum(axis=0)
+        for r, gradient in zip(rows, back, strict=True):
+            ids, shares = docs[r]
+            # Vectors of rare features move as far as those of frequent ones.
+            vectors[ids] -= rate * len(rows) * np.sqrt(shares)[:, None] * gradient
     return vectors @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0])
 
 
@@ -160,7 +158,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float, Settings], text_col:
                 self[word] = value = complex(found.sum(dtype=np.float64), len(found))
                 return value
 
-        shares = Shares()
+        shares = for_worker(("word shares", zlib.crc32(odds)), Shares)
         for batch in batches:
             scores = []
             for text in batch.column(text_col):

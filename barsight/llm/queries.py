@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsight.llm import exact_dedup, mixing, packing, quality
+from barsight.llm import exact_dedup, minhash, mixing, packing, quality
 from barsight.llm.common import read
 
 
@@ -45,7 +45,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """The class of near-duplicate texts that each document belongs to."""
+    return minhash.near_duplicates(read(spark, data_dir, "documents"))
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
