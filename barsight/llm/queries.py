@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsight.llm import exact_dedup, minhash, mixing, packing, quality
+from barsight.llm import exact_dedup, line_dedup, minhash, mixing, packing, quality, vectors
 from barsight.llm.common import read
 
 
@@ -54,11 +54,13 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document without the lines that its source repeats."""
+    return line_dedup.drop_site_lines(read(spark, data_dir, "documents"))
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Groups of nearly parallel embeddings and each vector's number of links."""
+    return vectors.similar_vectors(read(spark, data_dir, "embeddings"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
