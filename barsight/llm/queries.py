@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsight.llm import exact_dedup, line_dedup, minhash, mixing, packing, quality, vectors
+from barsight.llm import exact_dedup, html, line_dedup, minhash, mixing, packing, pii, quality, vectors
 from barsight.llm.common import read
 
 
@@ -41,7 +41,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Emails, IP addresses, payment cards and phone numbers in every document."""
+    return pii.personal_data(read(spark, data_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """The article text of every web page."""
+    return html.main_text(read(spark, data_dir, "pages"))
 
 
 def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
