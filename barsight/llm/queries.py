@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsight.llm import exact_dedup, html, line_dedup, minhash, mixing, packing, pii, quality, vectors
+from barsight.llm import exact_dedup, html, line_dedup, minhash, mixing, packing, passages, pii, quality, vectors
 from barsight.llm.common import read
 
 
@@ -66,4 +66,6 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every document without passages that occur more than once."""
+    left = passages.repeated_passages(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
