@@ -83,7 +83,9 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     x, y = col_or(x), col_or(y)
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
-    return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
+    r = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
+    # Rounding moves a perfect correlation to either side of 1.
+    return F.when(F.abs(r) >= 1.0 - 1e-12, F.signum(r)).otherwise(r)
 
 
 def simple_return(price: Column, previous: Column) -> Column:

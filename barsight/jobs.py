@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "industry_correlation": industry.run_industry_correlation,
     "sector_correlation": industry.run_sector_correlation,
     "industry_daily_returns": industry.run_industry_daily_returns,
+    "sector_daily_returns": industry.run_sector_daily_returns,
     "price_stability": industry.run_price_stability,
     "approx_return_quantiles": industry.run_approx_return_quantiles,
     "max_drawdown": industry.run_max_drawdown,

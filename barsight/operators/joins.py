@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsight.session import checkpoint_dir
+
 # Row limits for sides that may be broadcast.  A ticker-sized table is bounded
 # by the symbols in the listing; a benchmark series by its trading days.
 MAX_BROADCAST_TICKERS = 1_000_000
@@ -17,13 +18,14 @@ MAX_BROADCAST_DAYS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Materialise a small derived side and broadcast it only if it is small.
 
-    The frame is persisted (memory, spilling to disk) and counted in one job;
-    it is hinted for broadcast only when it has at most ``max_rows`` rows, so
-    the later join reuses the stored rows instead of recomputing them.  A
-    larger side is returned unhinted and joins by shuffle.  Persisted blocks
-    lost with an executor are recomputed from their lineage.
+    The frame is checkpointed to shared storage and counted; it is hinted for
+    broadcast only when it has at most ``max_rows`` rows.  A larger side is
+    returned unhinted and joins by shuffle.  Unlike a cached frame, which later
+    plans over the same paths would pick up, a checkpoint belongs to this call
+    alone, so rows added to the input tables are seen by the next one.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    kept = df.checkpoint()
     if kept.count() <= max_rows:
         return F.broadcast(kept)
     return kept
@@ -36,12 +38,14 @@ def global_row_number(
 
     The frame is range-partitioned on the sort key, numbered within each range
     partition, and each partition's offset comes from a per-partition count
-    (one row per partition, so the offsets table is tiny).  ``order`` must be a
+    (one row per partition, so the offsets table is tiny).  The ranges come from
+    a sample, so they are checkpointed before anything counts them.  ``order`` must be a
     total order (end it with a unique key) for the numbering to be stable.
     """
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

@@ -121,8 +121,7 @@ def model_input(
         .select("ticker"),
         MAX_BROADCAST_TICKERS,
     )
-    if start is not None:
-        floor = year_start(start)
+    floor = None if start is None else year_start(start)
     kept = columns.join(eligible, "ticker", "left_semi")
     return clean_bars(kept, floor, by_ticker)
 

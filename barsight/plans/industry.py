@@ -49,21 +49,31 @@ def sector_correlation(significance: DataFrame, sectors: DataFrame) -> DataFrame
     return group_correlation(significance, sectors, "sector")
 
 
-def industry_daily_returns(inputs: DataFrame, industries: DataFrame) -> DataFrame:
-    """Equal-weighted daily return of each industry from its members' returns.
+def group_daily_returns(inputs: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """Equal-weighted daily return of each group (``column``) from its members' returns.
 
-    Grouped on (industry, ts), so one large industry still spreads over its
+    Grouped on (group, ts), so one large group still spreads over its
     trading days, and the partial aggregate runs before the shuffle.
     """
     rets = daily_returns(inputs).where(F.col("ret").isNotNull())
     members = rets.join(
-        broadcast_if_small(known_groups(industries), MAX_BROADCAST_TICKERS), "ticker"
+        broadcast_if_small(known_groups(groups, column), MAX_BROADCAST_TICKERS), "ticker"
     )
-    return members.groupBy("industry", "ts").agg(
+    return members.groupBy(column, "ts").agg(
         F.avg("ret").alias("mean_return"), F.count(F.lit(1)).alias("n_tickers")
     )
 
 
+def industry_daily_returns(inputs: DataFrame, industries: DataFrame) -> DataFrame:
+    """Equal-weighted daily return of each industry from its members' returns."""
+    return group_daily_returns(inputs, industries, "industry")
+
+
+def sector_daily_returns(inputs: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Equal-weighted daily return of each sector from its members' returns."""
+    return group_daily_returns(inputs, sectors, "sector")
+
+
 def price_stability(inputs: DataFrame) -> DataFrame:
     """Return volatility and coefficient of variation of close, ranked steadiest first.
 
@@ -160,6 +170,11 @@ def run_industry_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return industry_daily_returns(_inputs(spark, data_dir), _industries(spark, data_dir))
 
 
+def run_sector_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weighted daily return per sector."""
+    return sector_daily_returns(_inputs(spark, data_dir), _profile_field(spark, data_dir, "sector"))
+
+
 def run_price_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers ranked by steadiness."""
     return price_stability(_inputs(spark, data_dir))

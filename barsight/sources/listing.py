@@ -59,7 +59,8 @@ def profile_field(listing: DataFrame, profiles: DataFrame, field: str) -> DataFr
         ["symbol"],
         [F.col("fetched_at").desc(), F.col("run_id").desc(), F.col("payload").desc_nulls_last()],
     )
-    is_object = F.json_object_keys("payload").isNotNull()
+    # The parser stops at the end of the object; text behind it makes the payload invalid.
+    is_object = F.json_object_keys("payload").isNotNull() & F.col("payload").rlike(r"\}\s*$")
     value = F.when(
         is_object, F.coalesce(F.get_json_object("payload", f"$.{field}"), F.lit(NOT_NAMED))
     )
