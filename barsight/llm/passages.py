@@ -174,12 +174,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     out.append((g["row"], g["start"] + int(a), g["start"] + int(b), None))
                 if g["tiled"]:
                     # One window of each content goes on to be compared across tiles.
-                    for w in np.flatnonzero(~earlier[at : at + windows]).tolist():
-                        digest = hashlib.blake2b(g["bytes"][w : w + length], digest_size=8).digest()
-                        out.append((g["row"], g["start"] + w, g["start"] + w + 1, int.from_bytes(digest, "little", signed=True)))
+                    first = np.flatnonzero(~earlier[at : at + windows]).tolist()
+                    digests = b"".join(hashlib.blake2b(g["bytes"][w : w + length], digest_size=8).digest() for w in first)
+                    contents = [{"at": w, "content": c} for w, c in zip(first, np.frombuffer(digests, "<i8").tolist(), strict=True)]
+                    out.append((g["row"], g["start"], None, contents))
                 at += windows
             columns = [list(c) for c in zip(*out, strict=True)] or [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "start", "stop", "window"])
+            kinds = [pa.int64()] * 3 + [pa.list_(pa.struct([("at", pa.int64()), ("content", pa.int64())]))]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["row", "start", "stop", "windows"]
+            )
 
         group, size, last = [], 0, None
         for batch in batches:
@@ -195,15 +199,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield settle(group)
 
     compared = saved(
-        pieces.repartition("anchor", "tile").sortWithinPartitions("anchor", "tile").mapInArrow(compare, "row long, start long, stop long, window long"),
+        pieces.repartition("anchor", "tile").sortWithinPartitions("anchor", "tile").mapInArrow(
+            compare, "row long, start long, stop long, windows array<struct<at: long, content: long>>"
+        ),
         "compared-regions",
     )
-    crossing = compared.where("window is not null")
-    again = crossing.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    crossing = compared.where("windows is not null").select("row", "start", F.explode("windows").alias("w")).select(
+        "row", (F.col("start") + F.col("w.at")).alias("start"), (F.col("start") + F.col("w.at") + 1).alias("stop"), "w.content"
+    )
+    again = crossing.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("content")
     spans = (
         whole.select("row", "start", "stop")
-        .union(compared.where("window is null").select("row", "start", "stop"))
-        .union(crossing.join(again, "window", "left_semi").select("row", "start", "stop"))
+        .union(compared.where("windows is null").select("row", "start", "stop"))
+        .union(crossing.join(again, "content", "left_semi").select("row", "start", "stop"))
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
