@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,20 @@ ANCHOR = 32
 BYTES_AT_ONCE = 1 << 21
 # Groups of more regions are cut into tiles of about this many.
 TILE = 1000
+# Windows this near to each other, as seen from their anchor, are compared together first.
+BLOCK = 20
+
+
+def running_sums(data: np.ndarray, up: np.ndarray) -> np.ndarray:
+    """Polynomial sums of all prefixes, from which the hash of any substring follows."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * up[: len(data)], dtype=np.uint64, out=sums[1:])
+    return sums
+
+
+def gram_hashes(sums: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """The hash of each ``ANCHOR`` consecutive bytes."""
+    return mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(sums) - ANCHOR])
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,6 +79,25 @@ def repeated_windows(data: np.ndarray, length: int, starts: np.ndarray) -> tuple
     return earlier, later
 
 
+def _digest(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+def window_blocks(body: bytes, place: int, windows: list[int], length: int) -> list[dict]:
+    """Hashes of the given windows of a region, in blocks by their distance to its anchor at ``place``.
+
+    ``core`` is the hash of the bytes that all windows of a block contain.
+    Equal windows have their anchor at the same distance, so they lie in blocks
+    with equal cores: a block whose core is found once has no match elsewhere.
+    """
+    blocks = []
+    for number, members in groupby(windows, lambda w: (place - w) // BLOCK):
+        last = place - number * BLOCK
+        contents = [{"at": w, "content": _digest(body[w : w + length])} for w in members]
+        blocks.append({"core": _digest(body[last : last - BLOCK + 1 + length]), "windows": contents})
+    return blocks
+
+
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true flags."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
@@ -81,9 +115,8 @@ def regions(texts: DataFrame, length: int) -> DataFrame:
             data = np.frombuffer(b"".join(bodies), np.uint8)
             if len(data) >= len(up):
                 up, down = powers(BASE, len(data) + 1), powers(pow(BASE, -1, 1 << 64), len(data) + 1)
-            sums = np.zeros(len(data) + 1, np.uint64)
-            np.cumsum((data + np.uint64(1)) * up[: len(data)], dtype=np.uint64, out=sums[1:])
-            grams = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(data) - ANCHOR + 1])
+            sums = running_sums(data, up)
+            grams = gram_hashes(sums, down)
             lowest = window_minimum(grams, length - ANCHOR + 1)
             ends = np.cumsum([len(b) for b in bodies])
             begins = ends - [len(b) for b in bodies]
@@ -160,7 +193,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("p.*", "row", F.substring("body", F.col("p.start").cast("int") + 1, (F.col("p.stop") - F.col("p.start")).cast("int") + length - 1).alias("bytes"))
     )
 
+    window = pa.struct([("at", pa.int64()), ("content", pa.int64())])
+    block = pa.struct([("core", pa.int64()), ("windows", pa.list_(window))])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        up, down = powers(BASE, 2 * length), powers(pow(BASE, -1, 1 << 64), 2 * length)
+
         def settle(group: list[dict]) -> pa.RecordBatch:
             data = np.frombuffer(b"".join(g["bytes"] for g in group), np.uint8)
             sizes = np.array([len(g["bytes"]) for g in group])
@@ -174,15 +212,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     out.append((g["row"], g["start"] + int(a), g["start"] + int(b), None))
                 if g["tiled"]:
                     # One window of each content goes on to be compared across tiles.
+                    grams = gram_hashes(running_sums(np.frombuffer(g["bytes"], np.uint8), up), down)
+                    place = int(np.argmax(grams.view(np.int64) == g["anchor"]))
                     first = np.flatnonzero(~earlier[at : at + windows]).tolist()
-                    digests = b"".join(hashlib.blake2b(g["bytes"][w : w + length], digest_size=8).digest() for w in first)
-                    contents = [{"at": w, "content": c} for w, c in zip(first, np.frombuffer(digests, "<i8").tolist(), strict=True)]
-                    out.append((g["row"], g["start"], None, contents))
+                    out.append((g["row"], g["start"], None, window_blocks(g["bytes"], place, first, length)))
                 at += windows
             columns = [list(c) for c in zip(*out, strict=True)] or [[]] * 4
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.struct([("at", pa.int64()), ("content", pa.int64())]))]
+            kinds = [pa.int64()] * 3 + [pa.list_(block)]
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["row", "start", "stop", "windows"]
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["row", "start", "stop", "blocks"]
             )
 
         group, size, last = [], 0, None
@@ -200,17 +238,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     compared = saved(
         pieces.repartition("anchor", "tile").sortWithinPartitions("anchor", "tile").mapInArrow(
-            compare, "row long, start long, stop long, windows array<struct<at: long, content: long>>"
+            compare,
+            "row long, start long, stop long, blocks array<struct<core: long, windows: array<struct<at: long, content: long>>>>",
         ),
         "compared-regions",
     )
-    crossing = compared.where("windows is not null").select("row", "start", F.explode("windows").alias("w")).select(
+    blocks = compared.where("blocks is not null").select("row", "start", F.explode("blocks").alias("b")).select("row", "start", "b.*")
+    shared = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    crossing = blocks.join(shared, "core", "left_semi").select("row", "start", F.explode("windows").alias("w")).select(
         "row", (F.col("start") + F.col("w.at")).alias("start"), (F.col("start") + F.col("w.at") + 1).alias("stop"), "w.content"
     )
     again = crossing.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("content")
     spans = (
         whole.select("row", "start", "stop")
-        .union(compared.where("windows is null").select("row", "start", "stop"))
+        .union(compared.where("blocks is null").select("row", "start", "stop"))
         .union(crossing.join(again, "content", "left_semi").select("row", "start", "stop"))
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
