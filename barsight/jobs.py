@@ -5,12 +5,13 @@
 Each job is a function of ``(spark, data_dir)`` that reads the input tables
 under ``data_dir`` and returns its result as a DataFrame; jobs that maintain a
 table also write it (under a fresh folder of the checkpoint directory unless
-the function is called with ``warehouse=``).
+``warehouse=`` or ``--warehouse`` names one).
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,8 @@ JOBS: dict[str, Job] = {
     "prediction_counts": models.run_prediction_counts,
     "signal_precision": models.run_signal_precision,
     "signal_accuracy_scorecard": models.run_signal_accuracy_scorecard,
+    "signal_returns": models.run_signal_returns,
+    "next_day_signals": models.run_next_day_signals,
 }
 
 
@@ -89,14 +92,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")
     parser.add_argument("--output", help="write the result as Parquet to this path")
+    parser.add_argument("--warehouse", help="folder of the tables that jobs keep, for this run and later ones")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     args = parser.parse_args(argv)
+    job, options = JOBS[args.job], {}
+    if args.warehouse:
+        if "warehouse" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} keeps no table, so it takes no --warehouse")
+        options["warehouse"] = args.warehouse
 
     from barsight.session import build_session
 
     spark = build_session()
     try:
-        result = JOBS[args.job](spark, args.data_dir)
+        result = job(spark, args.data_dir, **options)
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         if args.show:

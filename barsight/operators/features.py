@@ -71,6 +71,17 @@ def rolling_mean(c: str, p: int) -> Column:
     return F.when(count_p == p, total_p / F.lit(p))
 
 
+def mean_close(p: int) -> Column:
+    """As :func:`rolling_mean` for ``close``, summing each frame anew.
+
+    A difference of running totals would lose the digits of small closes that
+    follow very large ones, as prices adjusted for reverse splits do.
+    """
+    frame = by_ticker().rowsBetween(1 - p, 0)
+    value = F.when(~F.isnan("close"), F.col("close"))
+    return F.when(F.count(value).over(frame) == p, F.avg(value).over(frame))
+
+
 def trailing_sum(c: str, p: int) -> Column:
     """Sum of ``c`` over the ``p`` rows before the current one; NULL until they exist.
 
@@ -87,7 +98,7 @@ def _drop_running(df: DataFrame) -> DataFrame:
 
 def rolling_means(inputs: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """One row per input row and period: ``ticker, ts, period, mean_close, mean_volume``."""
-    running = with_running_totals(inputs.select("ticker", "ts", "close", "volume"), ["close", "volume"])
+    running = with_running_totals(inputs.select("ticker", "ts", "close", "volume"), ["volume"])
     wide = running.select(
         "ticker",
         "ts",
@@ -95,7 +106,7 @@ def rolling_means(inputs: DataFrame, periods: Sequence[int] = PERIODS) -> DataFr
             *[
                 F.struct(
                     F.lit(p).cast("int").alias("period"),
-                    rolling_mean("close", p).alias("mean_close"),
+                    mean_close(p).alias("mean_close"),
                     rolling_mean("volume", p).alias("mean_volume"),
                 )
                 for p in periods
@@ -118,11 +129,11 @@ def rolling_features(labelled: DataFrame, periods: Sequence[int] = PERIODS) -> D
     Ratios are NULL when the rolling mean is NULL or 0; ``trend_p`` counts rises
     over the previous ``p`` rows.  No row is dropped.
     """
-    running = with_running_totals(labelled, ["close", "volume", "target"])
+    running = with_running_totals(labelled, ["volume", "target"])
     cols = []
     for p in periods:
         cols += [
-            F.try_divide(F.col("close"), rolling_mean("close", p)).alias(f"close_ratio_{p}"),
+            F.try_divide(F.col("close"), mean_close(p)).alias(f"close_ratio_{p}"),
             F.try_divide(F.col("volume"), rolling_mean("volume", p)).alias(f"volume_ratio_{p}"),
             trailing_sum("target", p).cast("bigint").alias(f"trend_{p}"),
         ]

@@ -50,6 +50,7 @@ def run_history_load(spark: SparkSession, data_dir: str, warehouse: str | None =
         _incoming(spark, data_dir),
         base=data_path(data_dir, "price_history"),
         appends=table_path(root, "price_history_loads"),
+        streamed=history_store.streamed_path(root),
     )
 
 

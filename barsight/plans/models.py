@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.columns import ts_literal
@@ -176,11 +176,13 @@ def backtest_price_features(inputs: DataFrame, benchmark: str = BENCHMARK) -> Da
     return walk_forward_backtest(inputs.where(F.col("ticker") == F.lit(benchmark)))
 
 
-def backtest_rolling_features(inputs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+def backtest_rolling_features(
+    inputs: DataFrame, benchmark: str = BENCHMARK, start: int = splits.FOLD_START, step: int = splits.FOLD_STEP
+) -> DataFrame:
     """Preset 1.1.2 on the benchmark: twelve rolling predictors, 200 trees, threshold 0.6."""
     rows = rolling_rows(inputs.where(F.col("ticker") == F.lit(benchmark)), feats.PERIODS)
     return walk_forward(
-        rows, feats.rolling_feature_columns(feats.PERIODS), "1.1.2",
+        rows, feats.rolling_feature_columns(feats.PERIODS), "1.1.2", start, step,
         n_trees=200, min_samples_split=50, threshold=THRESHOLD,
     )
 
@@ -194,6 +196,29 @@ def backtest_rolling_all_tickers(inputs: DataFrame, periods: Sequence[int] = SHO
     )
 
 
+def next_day_signals(
+    inputs: DataFrame, n_trees: int = 200, min_samples_split: int = 50, seed: int = 1, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Whether each ticker's close will rise after its latest bar: ``ticker, ts, n_train, p_up, prediction``.
+
+    Per ticker, a forest learns from every earlier row with all rolling
+    features.  Tickers without such a row, or whose latest bar lacks a feature,
+    yield nothing.
+    """
+    names = feats.rolling_feature_columns()
+    rolled = feats.rolling_features(feats.direction_labels(inputs))
+    latest = F.col("ts") == F.max("ts").over(splits.whole_ticker())
+    rows = feats.complete_rows(rolled.withColumn("_latest", latest), names)
+    rows = rows.select("ticker", "ts", "target", "_latest", *names).withColumn(
+        "n_train", F.count_if(~F.col("_latest")).over(splits.whole_ticker())
+    )
+    fit = forest_classifier_group(
+        names, forest_learner(n_trees, min_samples_split, seed), threshold, "_latest", carried=["n_train"]
+    )
+    signals = spread_groups(rows, "ticker").groupBy("ticker").applyInPandas(fit, f"{_SIGNAL_WITH_PROB}, n_train bigint")
+    return signals.select("ticker", "ts", "n_train", "p_up", "prediction")
+
+
 # Signal reports --------------------------------------------------------------------
 
 
@@ -224,6 +249,25 @@ def signal_accuracy_scorecard(signals: DataFrame, goal: float = ACCURACY_GOAL) -
     return per.withColumn("meets_goal", F.col("accuracy") >= F.lit(goal))
 
 
+def signal_returns(signals: DataFrame, labelled: DataFrame) -> DataFrame:
+    """What following each signal would have earned, beside holding the ticker.
+
+    ``next_return`` is the close's relative change to the next bar, null when
+    the close is 0.  ``hold_growth`` is the product of ``1 + next_return`` over the
+    (ticker, version)'s signals so far, ``signal_growth`` the same over predicted
+    rises only.  Null returns count in neither; costs are left out.
+    """
+    bars = labelled.select("ticker", "ts", (F.try_divide("next_close", "close") - 1).alias("next_return"))
+    so_far = Window.partitionBy("ticker", "version").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    growth = F.col("next_return") + 1
+    bought = F.when(F.col("prediction") == 1, growth)
+    return signals.join(bars, ["ticker", "ts"]).select(
+        "ticker", "ts", "version", "target", "prediction", "next_return",
+        F.coalesce(F.product(bought).over(so_far), F.lit(1.0)).alias("signal_growth"),
+        F.coalesce(F.product(growth).over(so_far), F.lit(1.0)).alias("hold_growth"),
+    )
+
+
 # Jobs over an input folder ---------------------------------------------------------
 
 
@@ -294,6 +338,11 @@ def run_backtest_rolling_all_tickers(
     return append_rows(rows, _signals_table(spark, warehouse))
 
 
+def run_next_day_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal of every eligible ticker for the trading day after its latest bar."""
+    return next_day_signals(_inputs(spark, data_dir))
+
+
 def _backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
     return walk_forward_backtest(inputs).unionByName(backtest_rolling_features(inputs))
@@ -312,3 +361,8 @@ def run_signal_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_signal_accuracy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each backtest's signals reach the accuracy goal."""
     return signal_accuracy_scorecard(_backtest_signals(spark, data_dir))
+
+
+def run_signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth from acting on the backtest signals, day by day, beside holding each ticker."""
+    return signal_returns(_backtest_signals(spark, data_dir), feats.direction_labels(_inputs(spark, data_dir)))

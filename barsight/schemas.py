@@ -23,6 +23,9 @@ PRICE_HISTORY = _struct(
     ("volume", L), ("dividends", D), ("stock_splits", D), ("capital_gains", D),
 )
 
+# Bars appended by the continuous load, each with its fetch.
+HISTORY_LOG = T.StructType([*PRICE_HISTORY.fields, *_struct(("run_id", L), ("fetched_at", TS)).fields])
+
 # Raw vendor fetch: one row per bar per fetch, date still vendor text.
 VENDOR_BARS = _struct(
     ("symbol", S), ("run_id", L), ("fetched_at", TS), ("bar_date", S),

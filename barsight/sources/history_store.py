@@ -14,17 +14,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsight.operators.history import new_bars
-from barsight.schemas import HISTORY_COLUMNS, PRICE_HISTORY
-from barsight.sources.storage import append_rows, read_appended, replace_table, table_exists
+from barsight.schemas import HISTORY_COLUMNS, HISTORY_LOG, PRICE_HISTORY
+from barsight.session import checkpoint_dir
+from barsight.sources.storage import append_rows, has_loads, read_appended, replace_table, table_exists, table_path
+from barsight.sources.vendor import latest_fetch_order, latest_per_key
 
 
-def read_stored(spark: SparkSession, base: str | None, appends: str | None) -> DataFrame | None:
-    """The stored history (base and appended loads), or None when neither exists."""
+def streamed_path(root: str) -> str:
+    """Where the continuous load keeps its bars under a warehouse folder."""
+    return table_path(root, "history_load_log")
+
+
+def read_streamed(spark: SparkSession, path: str) -> DataFrame:
+    """The bars of the continuous load: one row per (ticker, ts), from the latest fetch."""
+    log = read_appended(spark, path, HISTORY_LOG)
+    return latest_per_key(log, ["ticker", "ts"], latest_fetch_order()).select(*HISTORY_COLUMNS)
+
+
+def read_stored(
+    spark: SparkSession, base: str | None, appends: str | None, streamed: str | None = None
+) -> DataFrame | None:
+    """The stored history (base, appended and streamed loads), or None when none exists."""
     parts = []
     if base and table_exists(spark, base):
         parts.append(spark.read.schema(PRICE_HISTORY).parquet(base))
-    if appends and table_exists(spark, appends):
+    if appends and has_loads(spark, appends):
         parts.append(read_appended(spark, appends, PRICE_HISTORY))
+    if streamed and has_loads(spark, streamed):
+        parts.append(read_streamed(spark, streamed))
     if not parts:
         return None
     out = parts[0]
@@ -39,13 +56,14 @@ def load_increment(
     base: str | None,
     appends: str,
     load_id: str | None = None,
+    streamed: str | None = None,
 ) -> DataFrame:
     """Append the incoming bars newer than each ticker's mark; return the appended rows.
 
     Creates the appended table when the stored history does not exist yet, in
     which case every incoming bar is appended.
     """
-    stored = read_stored(spark, base, appends)
+    stored = read_stored(spark, base, appends, streamed)
     rows = new_bars(incoming, stored)
     return append_rows(rows, appends, load_id)
 
@@ -53,18 +71,10 @@ def load_increment(
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a full new version of the history to ``path`` and return it.
 
-    When ``df`` reads from ``path`` itself, its rows are checkpointed first so
-    the overwrite never deletes files the plan still has to read.
+    When a snapshot is there already, ``df`` may read from it, so its rows are
+    checkpointed before the overwrite deletes files the plan still has to read.
     """
-    target = _local_form(path).rstrip("/")
-    if any(_local_form(f) == target or _local_form(f).startswith(target + "/") for f in df.inputFiles()):
-        df = df.checkpoint(eager=True)
+    if table_exists(spark := df.sparkSession, path):
+        checkpoint_dir(spark)
+        df = df.checkpoint()
     return replace_table(df.select(*HISTORY_COLUMNS), path)
-
-
-def _local_form(uri: str) -> str:
-    """A path without the ``file:`` scheme, for comparing local paths with URIs."""
-    for prefix in ("file://", "file:"):
-        if uri.startswith(prefix):
-            return uri[len(prefix):]
-    return uri

@@ -3,7 +3,9 @@
 Tables are Parquet folders on shared storage.  An append writes one
 ``load=<id>`` partition with overwrite semantics, so retrying the same load
 (after a lost executor or a driver restart) replaces its own files instead of
-adding copies, and readers see either the whole load or none of it.
+adding copies.  A finished load is then recorded in the folder
+``<table>_finished``, and readers take only recorded loads: files of a load that
+stopped half-way are never read.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsight.session import scratch_root
@@ -43,22 +46,37 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _finished(path: str) -> str:
+    return f"{path.rstrip('/')}_finished"
+
+
+def has_loads(spark: SparkSession, path: str) -> bool:
+    """Whether the appended table at ``path`` holds a finished load."""
+    marks = _finished(path)
+    return table_exists(spark, marks) and not spark.read.schema(f"{LOAD_COLUMN} string").parquet(marks).isEmpty()
+
+
 def append_rows(df: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
     """Append ``df`` as the load ``load_id`` of the table at ``path``; return that load.
 
     Creates the table when it does not exist yet.  Writing the same ``load_id``
     twice keeps one copy.
     """
+    spark = df.sparkSession
     load_id = load_id or new_load_id()
     target = f"{path.rstrip('/')}/{LOAD_COLUMN}={load_id}"
     df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+    # One file of one row: it is there as a whole or not at all.
+    mark = spark.range(1).select(F.lit(load_id).alias("name")).coalesce(1)
+    mark.write.mode("overwrite").parquet(f"{_finished(path)}/{LOAD_COLUMN}={load_id}")
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every load of an appended table, without the load column."""
+    """Every finished load of an appended table, without the load column."""
     full = T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.StringType(), True)])
-    return spark.read.schema(full).parquet(path).drop(LOAD_COLUMN)
+    marks = spark.read.schema(f"name string, {LOAD_COLUMN} string").parquet(_finished(path)).select(LOAD_COLUMN)
+    return spark.read.schema(full).parquet(path).join(marks, LOAD_COLUMN, "left_semi").drop(LOAD_COLUMN)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

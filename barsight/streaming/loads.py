@@ -21,25 +21,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barsight.functions.columns import nan_to_null, vendor_timestamp
 from barsight.operators.joins import MAX_BROADCAST_TICKERS
-from barsight.schemas import FETCH_ATTEMPTS, HISTORY_COLUMNS, PRICE_HISTORY, VENDOR_BARS
+from barsight.schemas import FETCH_ATTEMPTS, HISTORY_LOG, VENDOR_BARS
 from barsight.sources import fetch_log
+from barsight.sources.history_store import read_streamed, streamed_path
 from barsight.sources.storage import (
     append_rows,
+    has_loads,
     read_appended,
     replace_table,
-    table_exists,
     table_path,
 )
 from barsight.sources.vendor import latest_fetch_order, latest_per_key, parsed_bars
 
 FILES_PER_BATCH = 64
+MARKS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("_mark", T.TimestampNTZType())])
 LATEST_BAR_SCHEMA = "ticker string, ts timestamp_ntz, close double, volume bigint, fetched_at timestamp_ntz"
 FETCH_STATUS_SCHEMA = (
     "symbol string, run_id bigint, status string, bars bigint, attempts bigint, errors bigint, last_error string"
 )
-_LOG_SCHEMA = T.StructType(
-    [*PRICE_HISTORY.fields, T.StructField("run_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType())]
-)
 
 
 def vendor_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -67,10 +66,10 @@ def _fixed_marks(spark: SparkSession, stored: DataFrame, marks_path: str) -> Dat
     Written once next to the checkpoint, so a restarted stream compares with the
     same marks, not with history that has grown in between.
     """
-    if not table_exists(spark, marks_path):
+    if not has_loads(spark, marks_path):
         marks = stored.groupBy("ticker").agg(F.max("ts").alias("_mark"))
-        replace_table(marks, marks_path)
-    return spark.read.schema("ticker string, _mark timestamp_ntz").parquet(marks_path)
+        append_rows(marks, marks_path, "first-start")
+    return read_appended(spark, marks_path, MARKS)
 
 
 def start_history_load(
@@ -88,7 +87,7 @@ def start_history_load(
     the load log under ``root``; :func:`resolved_history_load` reduces the log
     to one row per (ticker, ts) from the latest fetch.
     """
-    log_path = table_path(root, "history_load_log")
+    log_path = streamed_path(root)
     marks = None
     if stored is not None:
         marks = _fixed_marks(spark, stored, table_path(root, "history_load_marks"))
@@ -102,7 +101,7 @@ def start_history_load(
                 F.col("_mark").isNull() | (F.col("ts") > F.col("_mark"))
             ).drop("_mark")
         latest = latest_per_key(rows, ["ticker", "ts"], latest_fetch_order())
-        append_rows(latest.select(*_LOG_SCHEMA.fieldNames()), log_path, f"batch-{epoch_id:012d}")
+        append_rows(latest.select(*HISTORY_LOG.fieldNames()), log_path, f"batch-{epoch_id:012d}")
 
     writer = (
         vendor_stream(spark, source, files_per_batch)
@@ -115,8 +114,7 @@ def start_history_load(
 
 def resolved_history_load(spark: SparkSession, root: str) -> DataFrame:
     """The appended bars: one row per (ticker, ts), values from the latest fetch."""
-    log = read_appended(spark, table_path(root, "history_load_log"), _LOG_SCHEMA)
-    return latest_per_key(log, ["ticker", "ts"], latest_fetch_order()).select(*HISTORY_COLUMNS)
+    return read_streamed(spark, streamed_path(root))
 
 
 def latest_bar_aggregate(stream: DataFrame) -> DataFrame:
