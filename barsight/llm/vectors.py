@@ -22,7 +22,8 @@ from barsight.llm.components import components
 COSINE = 0.95
 NEAREST = 10
 SHARED = 2
-# Pivots come from a sample of the vectors: about one for every PER_PIVOT vectors, up to MAX_PIVOTS.
+# Pivots come from a sample of the vectors: about one for every PER_PIVOT vectors, up to MAX_PIVOTS,
+# less those close to another pivot.
 PER_PIVOT, MIN_PIVOTS, MAX_PIVOTS = 50, 32, 4096
 BLOCK = 2048
 
@@ -32,6 +33,19 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_buffer() for x in column), "<f8").reshape(len(column), -1)
 
 
+def spread_out(units: np.ndarray, cosine: float) -> np.ndarray:
+    """The rows of ``units`` without those of at least this cosine to an earlier row that stays.
+
+    Pivots inside a dense group would divide it: its members would each name
+    other ones, and their links would go unseen.
+    """
+    stays = np.ones(len(units), bool)
+    for i in range(len(units)):
+        if stays[i]:
+            stays[i + 1 :] &= units[i + 1 :] @ units[i] < cosine
+    return units[stays]
+
+
 def distinct_vectors(rows: DataFrame) -> DataFrame:
     """One row per distinct usable vector: ``key``, ``id`` (smallest), ``copies``, ``length`` and ``unit`` (bytes)."""
 
@@ -77,7 +91,9 @@ def similar_vectors(
     sample = units.orderBy(F.xxhash64("id"), "id").limit(wanted).select("length", "unit").toArrow().to_pylist()
     pivots: dict[int, np.ndarray] = {}
     for size in {p["length"] for p in sample}:
-        pivots[size] = np.stack([np.frombuffer(p["unit"], "<f8") for p in sample if p["length"] == size])
+        drawn = np.stack([np.frombuffer(p["unit"], "<f8") for p in sample if p["length"] == size])
+        # Twice the angle of a link: no vector links with two pivots.
+        pivots[size] = spread_out(drawn, 2 * cosine**2 - 1 if cosine > 0 else -1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
