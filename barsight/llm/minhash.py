@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 # A pair of similarity 0.8 shares no band with probability (1 - 0.8**5)**25 < 5e-5.
 BANDS, BAND_ROWS = 25, 5
 BYTES_AT_ONCE = 1 << 21
+# Unit frequencies are counted in so many slots.
+SLOTS = 1 << 20
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = 0x9E3779B97F4A7C15
 
@@ -160,6 +162,54 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "a_units", "b_units").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def rare_unit_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of different ``component`` that share one of their rarest units.
+
+    A text's rarest units are so many that two texts of at least this similarity
+    share one.  The order of units is the same for all texts: by how often
+    their slot occurs, then by value.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for units in batch.column("units"):
+                total += 0 if not len(units.as_buffer()) else np.bincount(np.frombuffer(units.as_buffer(), "<u4") % SLOTS, minlength=SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    counts = sets.select("units").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(SLOTS, np.int64)
+    often[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for value in batch.column("units"):
+                units = np.frombuffer(value.as_buffer(), "<u4")
+                least = math.ceil(similarity * len(units) - 1e-6)
+                found.append(units[np.lexsort((units, often[units % SLOTS]))][: len(units) - least + 1].astype(np.int64))
+            sizes = pa.array([len(v.as_buffer()) for v in batch.column("units")], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("component"), sizes, pa.array(found, pa.list_(pa.int64()))], names=["id", "component", "size", "rare"]
+            )
+
+    kind = sets.schema["id"].dataType.simpleString()
+    listed = sets.select("id", "component", "units").mapInArrow(rarest, f"id {kind}, component {kind}, size long, rare array<long>")
+    listed = listed.select("id", "component", "size", F.explode("rare").alias("unit"))
+    # Only units that texts of several components share lead to a pair.
+    shared = listed.groupBy("unit").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    listed = saved(listed.join(shared.select("unit"), "unit"), "rare-units")
+    a, b = (listed.select("unit", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "size"))) for side in "ab")
+    alike = (F.col("a_size") >= similarity * F.col("b_size")) & (F.col("b_size") >= similarity * F.col("a_size"))
+    return (
+        a.join(b, "unit")
+        .where((F.col("a_id") < F.col("b_id")) & (F.col("a_component") != F.col("b_component")) & alike)
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -174,8 +224,9 @@ def near_duplicates(
 
     Copies count as one text.  The texts of a band's bucket are compared with
     its smallest id.  Buckets whose texts are still in several classes are then
-    compared with one random member per band, so a link that the first centre
-    missed has a chance in each of the bands that its two texts share.
+    compared with one random member per band.  The texts of buckets that even
+    then hold several classes are joined on their rarest shingles, which finds
+    every link that is left between them.
     """
     signed = saved(signatures(docs, id_col, text_col), "signatures")
     copies = saved(
@@ -192,9 +243,12 @@ def near_duplicates(
     links = saved(verified(pairs, sets, similarity), "links")
     classes = components(links)
 
-    named = shared.join(broadcast_up_to(classes.withColumnRenamed("node", "id")), "id", "left").select(
-        "band", "hash", "id", "centre", F.coalesce("component", "id").alias("component")
-    )
+    def in_classes(classes: DataFrame) -> DataFrame:
+        return shared.join(broadcast_up_to(classes.withColumnRenamed("node", "id")), "id", "left").select(
+            "band", "hash", "id", "centre", F.coalesce("component", "id").alias("component")
+        )
+
+    named = in_classes(classes)
     member = F.struct(F.xxhash64("id", "band").alias("h"), F.col("id").alias("id"), F.col("component").alias("component"))
     open_buckets = (
         named.groupBy("band", "hash")
@@ -210,7 +264,19 @@ def near_duplicates(
     )
     more = saved(verified(again, sets, similarity), "links")
     if not more.isEmpty():
-        classes = components(links.union(more))
+        links = links.union(more)
+        classes = components(links)
+
+    named = in_classes(classes)
+    mixed_buckets = (
+        named.groupBy("band", "hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    )
+    unsettled = saved(named.join(mixed_buckets, ["band", "hash"]).select("id", "component").distinct(), "unsettled")
+    if not unsettled.isEmpty():
+        left = saved(sets.join(broadcast_up_to(unsettled), "id"), "unsettled-sets")
+        rest = saved(verified(rare_unit_pairs(left, similarity), left, similarity), "links")
+        if not rest.isEmpty():
+            classes = components(links.union(rest))
 
     groups = copies.join(
         broadcast_up_to(classes.select(F.col("node").alias("first_id"), "component")), "first_id", "left"
