@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from barsight.llm.common import broadcast_up_to, saved, text_of
 
-MAX_SHARE = 0.05
+# Menus and notices stand in over 1% of a site's documents, ordinary lines in far fewer.
+MAX_SHARE = 0.01
 LEAST_DOCUMENTS = 3
 # Sites whose repeated lines may be broadcast; each has at most (lines a document) / MAX_SHARE of them.
-MAX_BROADCAST_SITES = 20_000
+MAX_BROADCAST_SITES = 4_000
 
 
 def _key(line: Column) -> Column:
