@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +53,11 @@ def _ranked(nodes: DataFrame) -> DataFrame:
     Nodes are sorted over range partitions, so a tree may span many of them.
     """
     order = ["tree", "id", "node"]
+    # Finding the ranges reads the nodes once, dealing them out a second time.
+    nodes = nodes.persist(StorageLevel.DISK_ONLY)
     spread = nodes.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = saved(spread.withColumn("place", F.monotonically_increasing_id()).withColumn("part", F.spark_partition_id()), "ranks")
+    nodes.unpersist()
     runs = placed.groupBy("part", "tree").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
     whole = Window.partitionBy("tree")
     earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -63,7 +67,6 @@ def _ranked(nodes: DataFrame) -> DataFrame:
         (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
         F.sum("rows").over(whole).alias("size"),
     )
-    runs = broadcast_up_to(saved(runs, "rank-runs"))
     same = (F.col("part") == F.col("run_part")) & F.col("tree").eqNullSafe(F.col("run_tree"))
     return placed.join(runs, same).withColumn("rank", F.col("place") + F.col("shift")).select(*nodes.columns, "rank", "size")
 
@@ -143,7 +146,7 @@ def manifest(
     """
     leaf = leaf_digest(*(F.col(c) for c in columns))
     rows = docs.select(F.col(group_col).alias("tree"), F.col(id_col).alias("id"), leaf.alias("node"), (leaf if claimed is None else claimed).alias("claimed"))
-    leaves = _ranked(saved(rows, "leaves")).withColumnRenamed("id", "row_id")
+    leaves = _ranked(rows).withColumnRenamed("id", "row_id")
     blocks = _proven(leaves, ["row_id", "claimed"])
 
     tops = blocks.where("block = 0").select(F.lit(0).alias("tree"), F.col("tree").alias("id"), F.col("top").alias("node"))
