@@ -47,10 +47,12 @@ def partitions(spark: SparkSession) -> int:
 def for_worker[T](key: Hashable, make: Callable[[], T]) -> T:
     """An object that the tasks of one Python worker process share, such as a memo.
 
-    It only saves work: a task in a fresh worker starts with a new one.
+    It only saves work: a task in a fresh worker starts with a new one.  A worker
+    outlives its job, so it holds one object and lets go of it for the next key.
     """
     # Spark keeps workers, but unpickles a task's functions and their globals anew.
-    shared = vars(sys).setdefault("_barsight_worker", {})
-    if key not in shared:
-        shared[key] = make()
-    return shared[key]
+    held = vars(sys).setdefault("_barsight_worker", {})
+    if key not in held:
+        held.clear()
+        held[key] = make()
+    return held[key]

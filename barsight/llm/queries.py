@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsight.llm import exact_dedup, html, line_dedup, minhash, mixing, packing, passages, pii, quality, vectors
+from barsight.llm import best_fit, exact_dedup, html, line_dedup, minhash, mixing, packing, passages, pii, quality, vectors
 from barsight.llm.common import read
 
 
@@ -26,6 +26,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def whole_documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences that hold documents whole wherever they fit."""
+    return best_fit.pack(read(spark, data_dir, "documents")).drop("tokens")
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for measuring the classifier (one in three)."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
