@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsight.plans import correlation, features, industry, ingest, models, trend, universe
+from barsight.plans import correlation, features, industry, ingest, models, refresh, trend, universe
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "tail_holdout": features.run_tail_holdout,
     "walk_forward_folds": features.run_walk_forward_folds,
     "class_balance": features.run_class_balance,
+    "market_refresh": refresh.run_market_refresh,
     "listing_refresh": ingest.run_listing_refresh,
     "industry_refresh": ingest.run_industry_refresh,
     "history_ingest": ingest.run_history_ingest,

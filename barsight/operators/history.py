@@ -99,15 +99,15 @@ def revised_tickers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return revised_bars(stored, incoming).select("ticker").distinct()
 
 
-def replace_revised(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(new_rows, kept_rows)`` for a full reload of every revised ticker.
+def replace_tickers(stored: DataFrame, incoming: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(new_rows, kept_rows)`` for a full reload of ``tickers``.
 
-    ``new_rows`` are the incoming bars of revised tickers; ``kept_rows`` are the
-    stored rows of all other tickers, exactly as stored.
+    ``new_rows`` are their incoming bars; ``kept_rows`` are the stored rows of all
+    other tickers, exactly as stored.
     """
-    revised = broadcast_if_small(revised_tickers(stored, incoming), MAX_BROADCAST_TICKERS)
-    new_rows = incoming.select(*HISTORY_COLUMNS).join(revised, "ticker", "left_semi")
-    kept_rows = stored.select(*HISTORY_COLUMNS).join(revised, "ticker", "left_anti")
+    chosen = broadcast_if_small(tickers, MAX_BROADCAST_TICKERS)
+    new_rows = incoming.select(*HISTORY_COLUMNS).join(chosen, "ticker", "left_semi")
+    kept_rows = stored.select(*HISTORY_COLUMNS).join(chosen, "ticker", "left_anti")
     return new_rows, kept_rows
 
 

@@ -18,7 +18,7 @@ from barsight.operators.features import rolling_mean, with_running_totals
 from barsight.operators.universe import BENCHMARK, model_input
 from barsight.schemas import COEFFICIENTS
 from barsight.sources import tables
-from barsight.sources.storage import append_rows, table_path, warehouse_root
+from barsight.sources.warehouse import Warehouse
 
 RANKING_SIZE = 10
 CRITICAL_T = 1.96
@@ -175,7 +175,7 @@ def run_coefficient_refresh(
     """Correlate every eligible ticker's close with the benchmark and append the
     rows to the ``coefficients`` table; returns the appended rows."""
     rows = close_correlation(_inputs(spark, data_dir, by_ticker=False)).select(*COEFFICIENTS.fieldNames())
-    return append_rows(rows, table_path(warehouse_root(spark, warehouse), "coefficients"))
+    return Warehouse(spark, warehouse).append("coefficients", rows)
 
 
 def run_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

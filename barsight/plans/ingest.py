@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsight.operators import history
-from barsight.operators.joins import MAX_BROADCAST_TICKERS, broadcast_if_small
-from barsight.session import data_path
 from barsight.sources import fetch_log, history_store, listing, tables, vendor
-from barsight.sources.storage import replace_table, table_path, warehouse_root
+from barsight.sources.warehouse import Warehouse
 
 
 def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,17 +22,22 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.listing_refresh(tables.symbol_directory(spark, data_dir))
 
 
+def _stored(spark: SparkSession, data_dir: str, warehouse: str | None) -> tuple[DataFrame | None, str, str]:
+    """The parts of the stored history: the input table, the jobs' own table and the continuous load."""
+    house = Warehouse(spark, warehouse)
+    base = house.continue_from("price_history", data_dir)
+    return base, house.path("price_history"), history_store.streamed_path(house.root)
+
+
 def run_listing_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the symbol directory into the listing table, replacing it."""
-    root = warehouse_root(spark, warehouse)
-    return replace_table(_listing(spark, data_dir), table_path(root, "listing"))
+    return Warehouse(spark, warehouse).replace("listing", _listing(spark, data_dir))
 
 
 def run_industry_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Industry of every listed symbol from its latest profile, replacing the industries table."""
-    root = warehouse_root(spark, warehouse)
     rows = listing.industry_refresh(_listing(spark, data_dir), tables.company_profiles(spark, data_dir))
-    return replace_table(rows, table_path(root, "industries"))
+    return Warehouse(spark, warehouse).replace("industries", rows)
 
 
 def run_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +47,8 @@ def run_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_history_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Incremental load of the fetched bars into the stored history; returns the appended rows."""
-    root = warehouse_root(spark, warehouse)
-    return history_store.load_increment(
-        spark,
-        _incoming(spark, data_dir),
-        base=data_path(data_dir, "price_history"),
-        appends=table_path(root, "price_history_loads"),
-        streamed=history_store.streamed_path(root),
-    )
+    base, table, streamed = _stored(spark, data_dir, warehouse)
+    return history_store.load_increment(spark, _incoming(spark, data_dir), base, table, streamed=streamed)
 
 
 def run_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +80,8 @@ def run_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_history_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge fetched bars into the history (vendor values win) and write the new history."""
-    root = warehouse_root(spark, warehouse)
-    merged = history.upsert(tables.price_history(spark, data_dir), _incoming(spark, data_dir))
-    return history_store.write_snapshot(merged, table_path(root, "price_history"))
+    """Merge fetched bars into the history (vendor values win); returns the new history."""
+    return history_store.merge(spark, _incoming(spark, data_dir), *_stored(spark, data_dir, warehouse))
 
 
 def run_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,27 +92,14 @@ def run_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_revised_history_replace(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Reload every revised ticker from the vendor bars; returns the reloaded rows.
-
-    The new history (other tickers exactly as stored, revised tickers from the
-    vendor) is written as a new snapshot.
-    """
-    root = warehouse_root(spark, warehouse)
-    stored = tables.price_history(spark, data_dir)
-    incoming = _incoming(spark, data_dir)
-    new_rows, kept_rows = history.replace_revised(stored, incoming)
-    written = history_store.write_snapshot(
-        kept_rows.unionByName(new_rows), table_path(root, "price_history")
-    )
-    revised = broadcast_if_small(new_rows.select("ticker").distinct(), MAX_BROADCAST_TICKERS)
-    return written.join(revised, "ticker", "left_semi")
+    """Reload every revised ticker from the vendor bars; returns the reloaded rows."""
+    return history_store.reload_revised(spark, _incoming(spark, data_dir), *_stored(spark, data_dir, warehouse))
 
 
 def run_bar_quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Defect counts per symbol; defective rows are written to the quarantine table."""
-    root = warehouse_root(spark, warehouse)
     raw = tables.vendor_bars(spark, data_dir)
-    replace_table(vendor.quarantine_rows(raw), table_path(root, "vendor_bars_quarantine"))
+    Warehouse(spark, warehouse).replace("vendor_bars_quarantine", vendor.quarantine_rows(raw))
     return vendor.bar_quality_report(raw)
 
 

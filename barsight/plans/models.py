@@ -31,7 +31,7 @@ from barsight.operators.universe import BENCHMARK, model_input
 from barsight.plans import trend
 from barsight.schemas import FORECASTS, SIGNALS
 from barsight.sources import tables
-from barsight.sources.storage import append_rows, replace_table, table_path, warehouse_root
+from barsight.sources.warehouse import Warehouse
 
 FOREST_FEATURES = ("open", "high", "low", "volume", "day", "month", "year")
 PRICE_FEATURES = ("close", "volume", "open", "high", "low")
@@ -275,20 +275,16 @@ def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_input(tables.price_history(spark, data_dir))
 
 
-def _signals_table(spark: SparkSession, warehouse: str | None) -> str:
-    return table_path(warehouse_root(spark, warehouse), "signals")
-
-
 def run_forest_forecast(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Forest price forecasts of every eligible ticker, appended to the forecasts table."""
     rows = forest_forecasts(_inputs(spark, data_dir)).select(*FORECASTS.fieldNames())
-    return append_rows(rows, table_path(warehouse_root(spark, warehouse), "forecasts"))
+    return Warehouse(spark, warehouse).append("forecasts", rows)
 
 
 def run_forecasts_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Linear and forest forecasts written into one forecasts table, replacing it."""
     rows = forecasts_with_actuals(_inputs(spark, data_dir)).select(*FORECASTS.fieldNames())
-    return replace_table(rows, table_path(warehouse_root(spark, warehouse), "forecasts"))
+    return Warehouse(spark, warehouse).replace("forecasts", rows)
 
 
 def run_forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,13 +309,13 @@ def run_direction_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_walk_forward_backtest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Walk-forward signals of every eligible ticker, appended to the signals table."""
     rows = walk_forward_backtest(_inputs(spark, data_dir)).select(*SIGNALS.fieldNames())
-    return append_rows(rows, _signals_table(spark, warehouse))
+    return Warehouse(spark, warehouse).append("signals", rows)
 
 
 def run_backtest_price_features(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Preset 1.1.1 on the benchmark, appended to the signals table."""
     rows = backtest_price_features(_inputs(spark, data_dir)).select(*SIGNALS.fieldNames())
-    return append_rows(rows, _signals_table(spark, warehouse))
+    return Warehouse(spark, warehouse).append("signals", rows)
 
 
 def run_backtest_rolling_features(
@@ -327,7 +323,7 @@ def run_backtest_rolling_features(
 ) -> DataFrame:
     """Preset 1.1.2 on the benchmark, appended to the signals table."""
     rows = backtest_rolling_features(_inputs(spark, data_dir)).select(*SIGNALS.fieldNames())
-    return append_rows(rows, _signals_table(spark, warehouse))
+    return Warehouse(spark, warehouse).append("signals", rows)
 
 
 def run_backtest_rolling_all_tickers(
@@ -335,7 +331,7 @@ def run_backtest_rolling_all_tickers(
 ) -> DataFrame:
     """Short-period rolling backtest of every eligible ticker, appended to the signals table."""
     rows = backtest_rolling_all_tickers(_inputs(spark, data_dir)).select(*SIGNALS.fieldNames())
-    return append_rows(rows, _signals_table(spark, warehouse))
+    return Warehouse(spark, warehouse).append("signals", rows)
 
 
 def run_next_day_signals(spark: SparkSession, data_dir: str) -> DataFrame:

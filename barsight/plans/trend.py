@@ -19,7 +19,7 @@ from barsight.operators.joins import MAX_BROADCAST_TICKERS, broadcast_if_small
 from barsight.operators.universe import Moment, model_input
 from barsight.schemas import FORECASTS
 from barsight.sources import tables
-from barsight.sources.storage import append_rows, table_path, warehouse_root
+from barsight.sources.warehouse import Warehouse
 
 TRAIN_START = "2023-01-01"
 TRAIN_END = "2023-10-01"
@@ -215,13 +215,13 @@ def run_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_trend_forecast(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Trend forecasts of every fitted ticker, appended to the forecasts table."""
     rows = trend_forecast(_inputs(spark, data_dir))
-    return append_rows(rows, table_path(warehouse_root(spark, warehouse), "forecasts"))
+    return Warehouse(spark, warehouse).append("forecasts", rows)
 
 
 def run_trend_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Trend forecasts under every named training window, appended to the forecasts table."""
     rows = _versioned(spark, data_dir).select(*FORECASTS.fieldNames())
-    return append_rows(rows, table_path(warehouse_root(spark, warehouse), "forecasts"))
+    return Warehouse(spark, warehouse).append("forecasts", rows)
 
 
 def run_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,32 @@
-"""The stored bar history: an immutable base snapshot plus appended loads.
-
-The base is any Parquet table of bars (for example the history written by an
-earlier system); each incremental load adds one ``load=<id>`` partition under a
-separate folder.  Stored rows are never rewritten by a load, so an error can
-never replace history, and because a load's rows are exactly the bars after
-each ticker's mark over *both* parts, running a load again appends nothing.
-A full rewrite (merge or reload) writes a new snapshot that later loads use
-as their base.
+"""The stored bar history: an immutable base plus the loads of one table.
+
+The base is any table of bars, or the path of one (for example the history
+written by an earlier system).  Every job that changes the history writes to one table: an
+incremental load appends bars after each ticker's mark, a merge or a reload
+replaces the tickers' buckets it changes.  Later jobs read the base without
+replaced tickers, the table's current rows, and newer bars of the continuous
+load, so loads, merges and reloads may follow each other in any order and be run
+again: each finds what the earlier ones left.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsight.operators.history import new_bars
+from barsight.operators.history import new_bars, replace_tickers, revised_tickers, upsert
 from barsight.schemas import HISTORY_COLUMNS, HISTORY_LOG, PRICE_HISTORY
 from barsight.session import checkpoint_dir
-from barsight.sources.storage import append_rows, has_loads, read_appended, replace_table, table_exists, table_path
+from barsight.sources.storage import (
+    append_rows,
+    bucket_count,
+    bucket_of,
+    has_loads,
+    read_appended,
+    read_over,
+    replace_buckets,
+    table_exists,
+    table_path,
+)
 from barsight.sources.vendor import latest_fetch_order, latest_per_key
 
 
@@ -32,28 +42,23 @@ def read_streamed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stored(
-    spark: SparkSession, base: str | None, appends: str | None, streamed: str | None = None
+    spark: SparkSession, base: DataFrame | str | None, appends: str | None, streamed: str | None = None
 ) -> DataFrame | None:
-    """The stored history (base, appended and streamed loads), or None when none exists."""
-    parts = []
-    if base and table_exists(spark, base):
-        parts.append(spark.read.schema(PRICE_HISTORY).parquet(base))
-    if appends and has_loads(spark, appends):
-        parts.append(read_appended(spark, appends, PRICE_HISTORY))
+    """The stored history (base, loads and streamed bars), or None when none exists."""
+    if isinstance(base, str):
+        base = spark.read.schema(PRICE_HISTORY).parquet(base) if table_exists(spark, base) else None
+    stored = read_over(base, spark, appends, PRICE_HISTORY) if appends else base
     if streamed and has_loads(spark, streamed):
-        parts.append(read_streamed(spark, streamed))
-    if not parts:
-        return None
-    out = parts[0]
-    for extra in parts[1:]:
-        out = out.unionByName(extra)
-    return out.select(*HISTORY_COLUMNS)
+        # Bars that a merge or a reload has taken over are no newer than the stored ones.
+        newer = new_bars(read_streamed(spark, streamed), stored)
+        stored = stored.unionByName(newer) if stored is not None else newer
+    return stored.select(*HISTORY_COLUMNS) if stored is not None else None
 
 
 def load_increment(
     spark: SparkSession,
     incoming: DataFrame,
-    base: str | None,
+    base: DataFrame | str | None,
     appends: str,
     load_id: str | None = None,
     streamed: str | None = None,
@@ -68,13 +73,29 @@ def load_increment(
     return append_rows(rows, appends, load_id)
 
 
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write a full new version of the history to ``path`` and return it.
+def merge(spark: SparkSession, incoming: DataFrame, base: DataFrame | str | None, table: str, streamed: str | None = None) -> DataFrame:
+    """Merge ``incoming`` into the history, its values winning; return the whole new history."""
+    stored = read_stored(spark, base, table, streamed)
+    merged = incoming.select(*HISTORY_COLUMNS) if stored is None else upsert(stored, incoming)
+    replace_buckets(merged, table, "ticker")
+    return read_appended(spark, table, PRICE_HISTORY)
 
-    When a snapshot is there already, ``df`` may read from it, so its rows are
-    checkpointed before the overwrite deletes files the plan still has to read.
+
+def reload_revised(spark: SparkSession, incoming: DataFrame, base: DataFrame | str | None, table: str, streamed: str | None = None) -> DataFrame:
+    """Replace the history of every ticker the vendor has revised; return the new rows of those tickers.
+
+    Only the buckets of revised tickers are written again; without a revised
+    ticker nothing is.
     """
-    if table_exists(spark := df.sparkSession, path):
-        checkpoint_dir(spark)
-        df = df.checkpoint()
-    return replace_table(df.select(*HISTORY_COLUMNS), path)
+    stored = read_stored(spark, base, table, streamed)
+    if stored is None:
+        return incoming.select(*HISTORY_COLUMNS).limit(0)
+    checkpoint_dir(spark)
+    revised = revised_tickers(stored, incoming).checkpoint()
+    bucket = bucket_of("ticker", bucket_count(spark, table))
+    changed = [r.bucket for r in revised.select(bucket.alias("bucket")).distinct().collect()]
+    new_rows, kept_rows = replace_tickers(stored, incoming, revised)
+    if changed:
+        replace_buckets(kept_rows.where(bucket.isin(changed)).unionByName(new_rows), table, "ticker", changed)
+        return read_appended(spark, table, PRICE_HISTORY).join(revised, "ticker", "left_semi")
+    return new_rows

@@ -51,8 +51,9 @@ def profile_field(listing: DataFrame, profiles: DataFrame, field: str) -> DataFr
     """``symbol, <field>`` for every listed symbol from its latest profile.
 
     The field's text when the latest payload is a JSON object naming one,
-    ``N/A`` when the object has none (absent or JSON null), and NULL when the
-    symbol has no profile or its latest payload is not a valid JSON object.
+    ``N/A`` when the object has none (absent, JSON null or anything but a string),
+    and NULL when the symbol has no profile or its latest payload is not a valid
+    JSON object.
     """
     latest = latest_per_key(
         profiles.select("symbol", "fetched_at", "run_id", "payload"),
@@ -61,9 +62,10 @@ def profile_field(listing: DataFrame, profiles: DataFrame, field: str) -> DataFr
     )
     # The parser stops at the end of the object; text behind it makes the payload invalid.
     is_object = F.json_object_keys("payload").isNotNull() & F.col("payload").rlike(r"\}\s*$")
-    value = F.when(
-        is_object, F.coalesce(F.get_json_object("payload", f"$.{field}"), F.lit(NOT_NAMED))
-    )
+    found = F.try_variant_get(F.try_parse_json("payload"), f"$.{field}", "variant")
+    is_text = F.schema_of_variant(found) == "STRING"
+    text = F.when(is_text, F.get_json_object("payload", f"$.{field}"))
+    value = F.when(is_object, F.coalesce(text, F.lit(NOT_NAMED)))
     parsed = latest.select("symbol", value.alias(field))
     return listing.select("symbol").join(parsed, "symbol", "left")
 

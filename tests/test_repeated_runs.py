@@ -51,10 +51,13 @@ def test_perfect_correlation_has_no_t_statistic(spark):
 
 
 def test_text_behind_a_profile_makes_it_invalid(spark):
-    payloads = ['{"industry":"Solar"} <html>', '{"industry":"Solar"}\n', '{"sector":"Energy"}']
+    payloads = [
+        '{"industry":"Solar"} <html>', '{"industry":"Solar"}\n', '{"sector":"Energy"}',
+        '{"industry":5}', '{"industry":{"name":"Solar"}}', '{"industry":"5"}', '{"industry":null}',
+    ]
     profiles = spark.createDataFrame(
-        [(s, dt.datetime(2026, 1, 1), 1, p) for s, p in zip("ABC", payloads, strict=True)],
+        [(s, dt.datetime(2026, 1, 1), 1, p) for s, p in zip("ABCDEFG", payloads, strict=True)],
         "symbol string, fetched_at timestamp, run_id long, payload string",
     )
     got = profile_field(profiles.select("symbol"), profiles, "industry").orderBy("symbol").collect()
-    assert [r.industry for r in got] == [None, "Solar", "N/A"]
+    assert [r.industry for r in got] == [None, "Solar", "N/A", "N/A", "N/A", "5", "N/A"]
