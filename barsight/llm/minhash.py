@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 # A pair of similarity 0.8 shares no band with probability (1 - 0.8**5)**25 < 5e-5.
 BANDS, BAND_ROWS = 25, 5
 BYTES_AT_ONCE = 1 << 21
+# Texts that share a unit are paired one by one up to this number, and compared in blocks beyond.
+PAIRED_TEXTS, BLOCK_TEXTS, COLUMNS_AT_ONCE = 8, 256, 8192
 # Unit frequencies are counted in so many slots.
 SLOTS = 1 << 20
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -162,12 +164,13 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "a_units", "b_units").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def rare_unit_pairs(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a``, ``b``) of different ``component`` that share one of their rarest units.
+def remaining_links(sets: DataFrame, similarity: float) -> DataFrame:
+    """Verified links (``a``, ``b``) between texts of different ``component``: all that connect components.
 
     A text's rarest units are so many that two texts of at least this similarity
     share one.  The order of units is the same for all texts: by how often
-    their slot occurs, then by value.
+    their slot occurs, then by value.  Texts that share a unit of few texts are
+    paired; units of more texts put their texts into one family.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,14 +203,83 @@ def rare_unit_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     # Only units that texts of several components share lead to a pair.
     shared = listed.groupBy("unit").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     listed = saved(listed.join(shared.select("unit"), "unit"), "rare-units")
-    a, b = (listed.select("unit", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "size"))) for side in "ab")
+    few = listed.groupBy("unit").agg(F.count("*").alias("texts"), F.min("id").alias("first"))
+    few = saved(few, "unit-sizes")
+    paired = listed.join(few.where(F.col("texts") <= PAIRED_TEXTS).select("unit"), "unit")
+    a, b = (paired.select("unit", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "size"))) for side in "ab")
     alike = (F.col("a_size") >= similarity * F.col("b_size")) & (F.col("b_size") >= similarity * F.col("a_size"))
-    return (
+    pairs = (
         a.join(b, "unit")
         .where((F.col("a_id") < F.col("b_id")) & (F.col("a_component") != F.col("b_component")) & alike)
         .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
         .distinct()
     )
+    found = verified(pairs, sets, similarity)
+    frequent = listed.join(few.where(F.col("texts") > PAIRED_TEXTS), "unit").where("id != first")
+    families = saved(frequent.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "families")
+    return found if families.isEmpty() else found.union(family_links(sets, components(families), similarity))
+
+
+def family_links(sets: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts of one family, of which each task compares two blocks.
+
+    Texts of a component that fills a block have blocks of their own, which need
+    no comparing with each other.  A task returns no more links than join the
+    components it sees, so rows do not grow with the number of pairs.
+    """
+    members = sets.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id")
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("texts"))
+    sizes = sizes.withColumn("own", F.when(F.col("texts") > BLOCK_TEXTS, F.col("component")))
+    shared = sizes.groupBy("family", "own").agg(F.sum("texts").alias("together"))
+    sizes = sizes.join(shared, (sizes.family == shared.family) & sizes.own.eqNullSafe(shared.own)).select(sizes["*"], "together")
+    number = F.pmod(F.xxhash64("id"), F.ceil(F.col("together") / BLOCK_TEXTS))
+    members = members.join(broadcast_up_to(saved(sizes, "family-sizes")), ["family", "component"])
+    members = saved(members.select("family", "own", number.alias("block"), "id", "component", "units"), "family-texts")
+
+    blocks = saved(members.select("family", "own", "block").distinct(), "family-blocks")
+    one, two = (blocks.select("family", F.struct("own", "block").alias(side)) for side in ("one", "two"))
+    meetings = one.join(two, "family").where((F.col("one") <= F.col("two")) & ~F.coalesce(F.col("one.own") == F.col("two.own"), F.lit(False)))
+    meetings = meetings.select("family", "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("place"))
+    place = F.struct("own", "block")
+    dealt = members.withColumn("place", place).join(meetings, ["family", "place"])
+
+    def compare(texts: pa.Table) -> pa.Table:
+        units = [np.frombuffer(u.as_buffer(), "<u4") for u in texts.column("units")]
+        ids, owners = (texts.column(c).to_pylist() for c in ("id", "component"))
+        sizes = np.array([len(u) for u in units])
+        text = np.repeat(np.arange(len(units)), sizes)
+        values, unit, often = np.unique(np.concatenate(units), return_inverse=True, return_counts=True)
+        repeated = often[unit] > 1
+        text, unit = text[repeated], (np.cumsum(often > 1) - 1)[unit[repeated]]
+        order = np.argsort(unit, kind="stable")
+        text, unit = text[order], unit[order]
+        common = np.zeros((len(units), len(units)), np.float32)
+        for first in range(0, int(unit[-1]) + 1 if len(unit) else 0, COLUMNS_AT_ONCE):
+            part = slice(*np.searchsorted(unit, [first, first + COLUMNS_AT_ONCE]))
+            holds = np.zeros((len(units), COLUMNS_AT_ONCE), np.float32)
+            holds[text[part], unit[part] - first] = 1
+            common += holds @ holds.T
+        near = np.triu(common >= similarity * (sizes[:, None] + sizes - common), 1) & (common > 0)
+        _, owner = np.unique(np.array(owners), return_inverse=True)
+        near &= owner[:, None] != owner
+        leader = list(range(int(owner.max()) + 1))
+
+        def leading(x: int) -> int:
+            while leader[x] != x:
+                leader[x] = x = leader[leader[x]]
+            return x
+
+        links = []
+        for a, b in np.argwhere(near).tolist():
+            x, y = leading(int(owner[a])), leading(int(owner[b]))
+            if x != y:
+                leader[x] = y
+                links.append((ids[a], ids[b]))
+        kind = texts.schema.field("id").type
+        return pa.table([pa.array([link[side] for link in links], kind) for side in (0, 1)], ["a", "b"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return dealt.groupBy("family", "one", "two").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(
@@ -225,8 +297,8 @@ def near_duplicates(
     Copies count as one text.  The texts of a band's bucket are compared with
     its smallest id.  Buckets whose texts are still in several classes are then
     compared with one random member per band.  The texts of buckets that even
-    then hold several classes are joined on their rarest shingles, which finds
-    every link that is left between them.
+    then hold several classes are matched by their rarest shingles, as pairs or
+    block against block, which finds every link that is left between classes.
     """
     signed = saved(signatures(docs, id_col, text_col), "signatures")
     copies = saved(
@@ -274,7 +346,7 @@ def near_duplicates(
     unsettled = saved(named.join(mixed_buckets, ["band", "hash"]).select("id", "component").distinct(), "unsettled")
     if not unsettled.isEmpty():
         left = saved(sets.join(broadcast_up_to(unsettled), "id"), "unsettled-sets")
-        rest = saved(verified(rare_unit_pairs(left, similarity), left, similarity), "links")
+        rest = saved(remaining_links(left, similarity), "links")
         if not rest.isEmpty():
             classes = components(links.union(rest))
 
