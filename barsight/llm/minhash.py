@@ -24,7 +24,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair of similarity 0.8 shares no band with probability (1 - 0.8**5)**25 < 5e-5.
 BANDS, BAND_ROWS = 25, 5
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 19
 # Texts that share a unit are paired one by one up to this number, and compared in blocks beyond.
 PAIRED_TEXTS, BLOCK_TEXTS, COLUMNS_AT_ONCE = 8, 256, 8192
 # Unit frequencies are counted in so many slots.
