@@ -73,4 +73,6 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur more than once."""
     left = passages.repeated_passages(read(spark, data_dir, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    # A passage may begin or end within a character, which leaves bytes that are none.
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", text)
