@@ -287,9 +287,13 @@ def run_forecasts_refresh(spark: SparkSession, data_dir: str, warehouse: str | N
     return Warehouse(spark, warehouse).replace("forecasts", rows)
 
 
-def run_forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which model forecasts each ticker better, by test-set MSE."""
-    return forecast_model_comparison(forecasts_with_actuals(_inputs(spark, data_dir)))
+def run_forecast_model_comparison(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Which model forecasts each ticker better, by test-set MSE.
+
+    Forecasts of the same bars are trained once per warehouse and then read from it.
+    """
+    scored = Warehouse(spark, warehouse).result_for("scored_forecasts", _inputs(spark, data_dir), forecasts_with_actuals)
+    return forecast_model_comparison(scored)
 
 
 def run_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,26 +343,30 @@ def run_next_day_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_day_signals(_inputs(spark, data_dir))
 
 
-def _backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = _inputs(spark, data_dir)
-    return walk_forward_backtest(inputs).unionByName(backtest_rolling_features(inputs))
+def _backtest_signals(spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:
+    """Signals of the reported backtests, trained once per warehouse for the same bars."""
+
+    def train(inputs: DataFrame) -> DataFrame:
+        return walk_forward_backtest(inputs).unionByName(backtest_rolling_features(inputs))
+
+    return Warehouse(spark, warehouse).result_for("backtest_signals", _inputs(spark, data_dir), train)
 
 
-def run_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_prediction_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Predicted rises and non-rises per ticker and backtest version."""
-    return prediction_counts(_backtest_signals(spark, data_dir))
+    return prediction_counts(_backtest_signals(spark, data_dir, warehouse))
 
 
-def run_signal_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_signal_precision(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Precision of the backtest signals per ticker and version."""
-    return signal_precision(_backtest_signals(spark, data_dir))
+    return signal_precision(_backtest_signals(spark, data_dir, warehouse))
 
 
-def run_signal_accuracy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_signal_accuracy_scorecard(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Whether each backtest's signals reach the accuracy goal."""
-    return signal_accuracy_scorecard(_backtest_signals(spark, data_dir))
+    return signal_accuracy_scorecard(_backtest_signals(spark, data_dir, warehouse))
 
 
-def run_signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_signal_returns(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Growth from acting on the backtest signals, day by day, beside holding each ticker."""
-    return signal_returns(_backtest_signals(spark, data_dir), feats.direction_labels(_inputs(spark, data_dir)))
+    return signal_returns(_backtest_signals(spark, data_dir, warehouse), feats.direction_labels(_inputs(spark, data_dir)))

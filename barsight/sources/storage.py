@@ -101,6 +101,13 @@ def append_rows(df: DataFrame, path: str, load_id: str | None = None) -> DataFra
     return spark.read.schema(df.schema).parquet(target)
 
 
+def read_load(spark: SparkSession, path: str, load_id: str, schema: T.StructType) -> DataFrame | None:
+    """The rows that one finished load appended; None if there is no such load."""
+    if all(record[LOAD_COLUMN] != load_id for record in _records(spark, path)):
+        return None
+    return spark.read.schema(schema).parquet(f"{path}/{LOAD_COLUMN}={load_id}")
+
+
 def bucket_of(key: str | None, buckets: int) -> Column:
     """The bucket of a row; a table without a key has one."""
     return F.lit(0) if key is None else F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

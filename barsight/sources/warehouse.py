@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsight.schemas import INPUT_SCHEMAS
 from barsight.sources.storage import (
     append_rows,
     read_appended,
+    read_load,
     read_over,
     replace_rows,
     table_exists,
@@ -78,6 +82,22 @@ class Warehouse:
         rows = read_over(base, self.spark, self.path(name), schema)
         return self.spark.createDataFrame([], schema) if rows is None else rows
 
+    def result_for(self, name: str, inputs: DataFrame, make: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``make(inputs)``, computed once for each state of ``inputs`` and read from table ``name`` after that.
+
+        The state is the number of rows and the sum of their hashes, so added,
+        removed and changed rows all lead to a new result.  The table holds the
+        results of all states, marked by ``input_state``.
+        """
+        hashes = F.sum(F.xxhash64(*inputs.columns).cast("decimal(38,0)"))
+        state = inputs.agg(F.concat_ws("_", F.count("*"), hashes).alias("state")).first().state
+        note = self._notes().get(name)
+        found = read_load(self.spark, self.path(name), state, T.StructType.fromDDL(note.columns)) if note else None
+        if found is None:
+            found = append_rows(make(inputs).withColumn("input_state", F.lit(state)), self.path(name), state)
+            self._note(name, note, found.schema)
+        return found.drop("input_state")
+
     def attach(self) -> None:
         """Make every table readable by name in SQL, as a temporary view of this session."""
         for name in self.schemas():

@@ -2,8 +2,9 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from barsight.plans import ingest
+from barsight.plans import ingest, models
 from barsight.plans.refresh import run_market_refresh
 from barsight.sources import tables
 from barsight.sources.warehouse import Warehouse
@@ -29,6 +30,26 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, warehouse):
     assert sorted(r.id for r in house.read("notes").collect()) == [0, 7, 8, 9]
 
 
+def test_reports_train_once_for_the_same_bars(spark, data_root, warehouse, monkeypatch):
+    folder = f"{data_root}/sf0.01"
+    first = models.run_signal_precision(spark, folder, warehouse).collect()
+    trained = []
+    monkeypatch.setattr(models, "walk_forward_backtest", trained.append)
+    assert sorted(models.run_signal_precision(spark, folder, warehouse).collect()) == sorted(first) and first
+    assert models.run_prediction_counts(spark, folder, warehouse).count() >= len(first)
+    assert not trained
+
+
+def test_a_changed_input_is_computed_again(spark, warehouse):
+    house = Warehouse(spark, warehouse)
+    sums = [house.result_for("sums", spark.range(n), lambda df: df.agg(F.sum("id").alias("s"))).first().s for n in (3, 4, 3)]
+    assert sums == [3, 6, 3] and house.read("sums").count() == 2
+    calls = []
+    for _ in range(2):  # an empty result counts as one
+        house.result_for("none", spark.range(2), lambda df: calls.append(1) or df.where("id < 0")).collect()
+    assert len(calls) == 1
+
+
 def test_jobs_read_tables_of_the_catalog(spark, data_root, tmp_path):
     spark.sql(f"create database if not exists market location '{tmp_path}/market'")
     for name in ("price_history", "vendor_bars"):
