@@ -1,7 +1,9 @@
 """Drop lines that much of a site repeats, such as menus and notices.
 
 A line's frequency is relative to its site: documents of the site that hold it
-divided by all documents of the site.  Everything is DataFrame expressions.
+divided by all documents of the site.  Copies of a document count once, so an
+article that a site stores several times keeps its lines.  Everything is
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -27,15 +29,19 @@ def _lines(text: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, site_col: str, text_col: str, max_share: float, least: int) -> DataFrame:
-    """Per site, the hashes of the lines in more than ``max_share`` and at least ``least`` of its documents."""
-    site = F.col(site_col).alias("site")
-    keys = F.array_distinct(F.transform(F.filter(_lines(text_of(text_col)), lambda x: F.trim(x) != ""), _key))
-    found = docs.select(site, F.explode(keys).alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
-    totals = saved(docs.select(site).groupBy("site").agg(F.count(F.lit(1)).alias("site_documents")), "site-totals")
+    """Per site, the hashes of the lines in more than ``max_share`` and at least ``least`` of its different texts."""
+    site, text = F.col(site_col).alias("site"), text_of(text_col)
+    copy = F.xxhash64(text, F.length(text)).alias("copy")
+    keys = F.array_distinct(F.transform(F.filter(_lines(text), lambda x: F.trim(x) != ""), _key))
+    # Dropping copies line by line deals a line that all documents hold over many tasks.
+    once = docs.select(site, copy, F.explode(keys).alias("line")).distinct()
+    found = once.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
+    copies = docs.select(site, copy).groupBy("site", "copy").agg(F.count(F.lit(1)).alias("copies"))
+    totals = saved(copies.groupBy("site").agg(F.sum("copies").alias("site_documents"), F.count(F.lit(1)).alias("texts")), "site-totals")
     frequent = found.where(F.col("n") >= least).join(
         broadcast_up_to(totals.withColumnRenamed("site", "s")), F.col("site").eqNullSafe(F.col("s"))
     )
-    lines = frequent.where(F.col("n") > max_share * F.col("site_documents")).groupBy("site").agg(
+    lines = frequent.where(F.col("n") > max_share * F.col("texts")).groupBy("site").agg(
         F.collect_set("line").alias("repeated")
     )
     return totals.join(lines.withColumnRenamed("site", "s"), F.col("site").eqNullSafe(F.col("s")), "left").drop("s")
@@ -53,7 +59,7 @@ def drop_site_lines(
 
     Returns one row per input row: the id, ``site_documents``, ``n_lines``,
     ``n_dropped`` and ``text``.  Lines are compared without surrounding blanks
-    and count once per document; blank lines stay.  A null text is the empty
+    and count once per document and its copies; blank lines stay.  A null text is the empty
     text, null sites form one site, and an empty table gives no rows.
     """
     sites = saved(repeated_lines(docs, site_col, text_col, max_share, least), "site-lines")
