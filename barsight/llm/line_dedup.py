@@ -32,9 +32,9 @@ def repeated_lines(docs: DataFrame, site_col: str, text_col: str, max_share: flo
     """Per site, the hashes of the lines in more than ``max_share`` and at least ``least`` of its different texts."""
     site, text = F.col(site_col).alias("site"), text_of(text_col)
     copy = F.xxhash64(text, F.length(text)).alias("copy")
-    keys = F.array_distinct(F.transform(F.filter(_lines(text), lambda x: F.trim(x) != ""), _key))
+    keys = F.array_distinct(F.transform(F.filter(_lines(text), lambda x: F.trim(x) != ""), _key)).alias("keys")
     # Dropping copies line by line deals a line that all documents hold over many tasks.
-    once = docs.select(site, copy, F.explode(keys).alias("line")).distinct()
+    once = docs.select(site, copy, keys).select("site", "copy", F.explode("keys").alias("line")).distinct()
     found = once.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
     copies = docs.select(site, copy).groupBy("site", "copy").agg(F.count(F.lit(1)).alias("copies"))
     totals = saved(copies.groupBy("site").agg(F.sum("copies").alias("site_documents"), F.count(F.lit(1)).alias("texts")), "site-totals")
