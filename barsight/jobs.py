@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsight.plans import correlation, features, industry, ingest, models, refresh, trend, universe
+from barsight.plans import arima, correlation, features, industry, ingest, models, refresh, trend, universe
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -72,6 +72,7 @@ JOBS: dict[str, Job] = {
     "approx_return_quantiles": industry.run_approx_return_quantiles,
     "max_drawdown": industry.run_max_drawdown,
     "forest_forecast": models.run_forest_forecast,
+    "arima_forecast": arima.run_arima_forecast,
     "forecasts_refresh": models.run_forecasts_refresh,
     "forecast_model_comparison": models.run_forecast_model_comparison,
     "direction_classifier": models.run_direction_classifier,
