@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from barsight.plans import arima, correlation, features, industry, ingest, models, refresh, trend, universe
+from barsight.sources import vendor_files
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -51,6 +52,7 @@ JOBS: dict[str, Job] = {
     "listing_refresh": ingest.run_listing_refresh,
     "industry_refresh": ingest.run_industry_refresh,
     "history_ingest": ingest.run_history_ingest,
+    "vendor_file_load": vendor_files.load_vendor_files,
     "history_load": ingest.run_history_load,
     "ingest_status": ingest.run_ingest_status,
     "run_summary": ingest.run_run_summary,
