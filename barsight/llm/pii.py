@@ -70,6 +70,12 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def same_number(a: str, b: str) -> bool:
+    """Whether one digit string is the end of the other, as with and without a country code or a leading zero."""
+    a, b = a.lstrip("0"), b.lstrip("0")
+    return a.endswith(b) or b.endswith(a)
+
+
 def field(text: str, base: list[Span]) -> tuple[list[Span], np.ndarray, np.ndarray, np.ndarray]:
     """The random field of a document: nodes, their features, chain edges and skip edges.
 
@@ -85,7 +91,7 @@ def field(text: str, base: list[Span]) -> tuple[list[Span], np.ndarray, np.ndarr
         at = max(at, end)
     nodes.sort()
     shape = np.zeros((len(nodes), 8))
-    last: dict[str, int] = {}
+    last: dict[str, tuple[int, str]] = {}
     skips = []
     for i, (start, _, end) in enumerate(nodes):
         own = text[start:end]
@@ -93,16 +99,26 @@ def field(text: str, base: list[Span]) -> tuple[list[Span], np.ndarray, np.ndarr
         shape[i] = (1, "@" in own, own.count(".") == 3, own[0] == "+", "(" in own or "-" in own, len(number) < 7, 7 <= len(number) < 12, len(number) >= 12)
         key = own.lower() if "@" in own else number[-LINKING_DIGITS:] if len(number) >= LINKING_DIGITS else ""
         if key:
-            if key in last:
-                skips.append((last[key], i))
-            last[key] = i
+            if key in last and ("@" in own or same_number(last[key][1], number)):
+                skips.append((last[key][0], i))
+            last[key] = i, number
     order = np.arange(len(nodes))
     return nodes, shape, np.stack([order[:-1], order[1:]], axis=1), np.array(skips, np.int64).reshape(-1, 2)
 
 
+def shared_labels(labels: np.ndarray, skip: np.ndarray) -> np.ndarray:
+    """Labels with those of pattern matches given to the mentions that repeat them."""
+    shared = labels.copy()
+    # Links run from one occurrence to the next: labels spread forwards along them, then backwards.
+    for a, b in [*skip, *skip[::-1, ::-1]]:
+        shared[b] = shared[b] or shared[a]
+    return shared
+
+
 def train(texts: list[str], seed: int = 3, steps: int = 300) -> np.ndarray:
     """Fit the potentials by pseudo-likelihood, with the pattern matches as labels.
 
+    A mention that repeats a match in another spelling has the match's label.
     Each node is predicted from its own shape and its neighbours' labels.  Half
     of the linked nodes hide their shape, so the links are learned as well.
     Returns weights (shape features, chain labels, skip labels) x labels.
@@ -112,7 +128,7 @@ def train(texts: list[str], seed: int = 3, steps: int = 300) -> np.ndarray:
     rows, wanted = [np.zeros((0, 8 + 2 * labels))], [np.zeros(0, np.int64)]
     for text in texts:
         nodes, shape, chain, skip = field(text, pattern_spans(text))
-        y = np.array([n[1] for n in nodes], np.int64)
+        y = shared_labels(np.array([n[1] for n in nodes], np.int64), skip)
         around = np.zeros((2, len(y), labels))
         for which, edges in enumerate((chain, skip)):
             np.add.at(around[which], (edges[:, 0], y[edges[:, 1]]), 1)
@@ -151,7 +167,7 @@ def pass_messages(unary: np.ndarray, edges: np.ndarray, potentials: np.ndarray,
 
 
 def added_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
-    """Mentions outside all pattern matches that the field labels as personal data."""
+    """Mentions outside all pattern matches that repeat one and that the field labels as personal data."""
     nodes, shape, chain, skip = field(text, base)
     y = np.array([n[1] for n in nodes], np.int64)
     if not len(skip) or not (y == 0).any() or not (y > 0).any():
@@ -165,10 +181,9 @@ def added_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
         [np.repeat((w + w.T)[None] / 2, len(e), axis=0) for w, e in ((chain_weights, chain), (skip_weights, skip))]
     )
     chance = pass_messages(unary, np.concatenate([chain, skip]), potentials)
-    linked = np.zeros(len(y), bool)
-    linked[skip.ravel()] = True
     kinds = chance.argmax(axis=1)
-    return [(nodes[i][0], int(kinds[i]) - 1, nodes[i][2]) for i in np.flatnonzero((y == 0) & (kinds > 0) & linked)]
+    repeats = (y == 0) & (shared_labels(y, skip) > 0)
+    return [(nodes[i][0], int(kinds[i]) - 1, nodes[i][2]) for i in np.flatnonzero(repeats & (kinds > 0))]
 
 
 def written(spans: list[Span]) -> str:
@@ -183,11 +198,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     as ``kind:start:end``, joined by commas), ``spans`` (all spans, written the
     same way) and ``n_added``.  Positions count code points and ends are
     exclusive.  Null and empty texts have no spans.  The field's potentials are
-    fitted on up to ``sample`` texts with digits.
+    fitted on the first ``sample`` texts with digits or an ``@`` by hash, so reruns agree.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    chosen = texts.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("draw"))
-    weights = train([r.text for r in chosen.where(F.pmod("draw", F.lit(8)) == 0).limit(sample).collect()])
+    chosen = texts.where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text"), "text").limit(sample)
+    weights = train([r.text for r in chosen.select("text").collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
