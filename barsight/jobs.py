@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsight.plans import arima, correlation, features, industry, ingest, models, refresh, trend, universe
+from barsight.plans import arima, correlation, features, industry, ingest, models, pooled, refresh, trend, universe
 from barsight.sources import vendor_files
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -83,6 +83,7 @@ JOBS: dict[str, Job] = {
     "backtest_price_features": models.run_backtest_price_features,
     "backtest_rolling_features": models.run_backtest_rolling_features,
     "backtest_rolling_all_tickers": models.run_backtest_rolling_all_tickers,
+    "pooled_direction_signals": pooled.run_pooled_direction_signals,
     "prediction_counts": models.run_prediction_counts,
     "signal_precision": models.run_signal_precision,
     "signal_accuracy_scorecard": models.run_signal_accuracy_scorecard,
