@@ -198,11 +198,14 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     as ``kind:start:end``, joined by commas), ``spans`` (all spans, written the
     same way) and ``n_added``.  Positions count code points and ends are
     exclusive.  Null and empty texts have no spans.  The field's potentials are
-    fitted on the first ``sample`` texts with digits or an ``@`` by hash, so reruns agree.
+    fitted on the first ``sample`` different texts with digits or an ``@`` by hash, so reruns agree.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    chosen = texts.where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text"), "text").limit(sample)
-    weights = train([r.text for r in chosen.select("text").collect()])
+    drawn = texts.where(F.col("text").rlike("[0-9@]")).withColumn("draw", F.xxhash64("text"))
+    # Only hashes are ranked, so no more than the chosen texts reach the driver.
+    last = drawn.select("draw").distinct().orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    chosen = drawn.where(F.col("draw") <= last).groupBy("draw").agg(F.min("text").alias("text")).orderBy("draw")
+    weights = train([r.text for r in chosen.collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
