@@ -36,6 +36,30 @@ def test_classifier_recovers_planted_signal():
     assert accuracy > 0.95
 
 
+@pytest.mark.parametrize("rows", [60, 70_000])
+def test_class_tree_matches_brute_force(rows):
+    """70,000 rows are more than short integers can count."""
+    rng = np.random.default_rng(6)
+    X = rng.integers(0, 9, size=(rows, 2)).astype(float)
+    y = (rng.random(rows) < (X[:, 0] + 2 * X[:, 1]) / 30).astype(float)
+
+    def share(X, y, row, depth):
+        def impurity(f, cut):
+            sides = y[X[:, f] <= cut], y[X[:, f] > cut]
+            return sum(len(s) * s.mean() * (1 - s.mean()) for s in sides)
+
+        cuts = [(f, v) for f in (0, 1) for v in np.unique(X[:, f])[:-1]]
+        if depth == 3 or len(y) < 10 or y.min() == y.max() or not cuts:
+            return y.mean()
+        f, cut = min(cuts, key=lambda c: round(impurity(*c), 9))
+        side = (X[:, f] <= cut) == (row[f] <= cut)
+        return share(X[side], y[side], row, depth + 1)
+
+    forest = fit_forest(X, y, 1, True, min_samples_split=10, max_depth=3, bootstrap=False)
+    asked = X[:20]
+    assert forest.predict_proba(asked) == pytest.approx([share(X, y, row, 0) for row in asked])
+
+
 def test_single_class_training_gives_that_class():
     X = np.arange(40, dtype=float).reshape(20, 2)
     p = fit_forest(X, np.zeros(20), 10, True, min_samples_split=2, max_features="sqrt").predict_proba(X)
