@@ -88,6 +88,24 @@ def test_near_duplicates(docs, rows):
     assert got == expected
 
 
+def test_near_duplicates_keep_shingles_of_compared_texts_only(spark, monkeypatch):
+    kept = []
+
+    def recorded(df, purpose):
+        table = saved(df, purpose)
+        if "units" in table.columns:
+            kept.extend(r.id for r in table.select("id").collect())
+        return table
+
+    saved = minhash.saved
+    monkeypatch.setattr(minhash, "saved", recorded)
+    texts = [" ".join(f"w{n}x{k}" for k in range(40)) for n in range(30)]
+    texts.append(texts[3] + " end")
+    got = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in got.where("not kept").collect()} == {30}
+    assert set(kept) == {3, 30}
+
+
 @pytest.mark.parametrize(("paired", "block"), [(8, 256), (1, 40)])
 def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch, paired, block):
     monkeypatch.setattr(minhash, "PAIRED_TEXTS", paired)
