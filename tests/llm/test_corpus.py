@@ -91,8 +91,8 @@ def test_near_duplicates(docs, rows):
 def test_near_duplicates_keep_shingles_of_compared_texts_only(spark, monkeypatch):
     kept = []
 
-    def recorded(df, purpose):
-        table = saved(df, purpose)
+    def recorded(df, purpose, *options):
+        table = saved(df, purpose, *options)
         if "units" in table.columns:
             kept.extend(r.id for r in table.select("id").collect())
         return table
