@@ -224,6 +224,21 @@ def test_main_text_keeps_what_stands_beside_the_largest_element():
     assert html.extract(parts[2], path, frozenset(template)) == "short 2\n\n" + ("long 2 " * 30).strip()
 
 
+def test_main_text_learns_from_every_page_of_a_host(spark):
+    # A rare layout shares the teaser box that holds the article elsewhere; a notice stands beside many blocks.
+    def page(i):
+        lines = "".join(f"<div>line {i} {j}</div>" for j in range(150))
+        story = f"<div class=story><p>story {i}</p></div>" if i == 17 else ""
+        return f"<div class=top><div>Open all week</div></div><div class=box>{lines}<div>We use your data</div></div>{story}"
+
+    pages = [(i, f"http://h.example/{i}", page(i)) for i in range(40)]
+    pages += [(100 + i, "http://copy.example/", "<div>the only page</div>") for i in range(5)]
+    got = {r.page_id: r.text for r in html.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    want = {i: "\n\n".join(f"line {i} {j}" for j in range(150)) for i in range(40)}
+    want[17] += "\n\nstory 17"
+    assert got == want | {100 + i: "the only page" for i in range(5)}
+
+
 def test_site_lines(docs, rows):
     sites = dict.fromkeys(texts_of(rows), "clash")
     lines = {i: t.split("\n") for i, t in texts_of(rows).items()}
