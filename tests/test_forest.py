@@ -1,6 +1,7 @@
 """The per-group forest and the jobs built on it: repeatability, bounds, planted signals."""
 
 import datetime as dt
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -60,6 +61,24 @@ def test_class_tree_matches_brute_force(rows):
     assert forest.predict_proba(asked) == pytest.approx([share(X, y, row, 0) for row in asked])
 
 
+@pytest.mark.parametrize("values", [7, 10**6])
+def test_class_split_is_the_best_of_all_cuts_in_noise(values):
+    """Labels that no feature explains leave many cuts that are almost equally good."""
+    rng = np.random.default_rng(7)
+    for _ in range(20):
+        X, y = rng.integers(0, values, size=(1500, 3)).astype(float), (rng.random(1500) < 0.5).astype(float)
+        trees = fit_forest(X, y, 1, True, max_depth=1, bootstrap=False)
+        f, edges = trees.chunks[0].feature[0], trees.edges
+        found = edges[f][trees.chunks[0].split_bin[0]]
+
+        def purity(feature, cut):
+            left = X[:, feature] <= cut
+            return sum(Fraction(int(s.sum()) ** 2 + int((1 - s).sum()) ** 2, len(s)) for s in (y[left], y[~left]))
+
+        # The first of the best cuts, by exact fractions.
+        assert (f, found) == max(((g, cut) for g in range(3) for cut in edges[g]), key=lambda c: purity(*c))
+
+
 def test_single_class_training_gives_that_class():
     X = np.arange(40, dtype=float).reshape(20, 2)
     p = fit_forest(X, np.zeros(20), 10, True, min_samples_split=2, max_features="sqrt").predict_proba(X)
